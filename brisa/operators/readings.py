@@ -36,7 +36,7 @@ def measure_columns(readings: Column, measures: Sequence[str] = MEASURES) -> lis
     return cols
 
 
-def _normalized_readings(readings: Column) -> Column:
+def normalized_readings(readings: Column) -> Column:
     return F.transform(
         readings,
         lambda x: F.struct(
@@ -54,7 +54,7 @@ def pivot_readings(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     accepted = parse_latest(responses.filter(F.col("status") == 200)).filter(F.col("reason").isNull())
     base = ["request_id", "location_id", "fetched_at", *keep]
-    normalized = accepted.select(*base, _normalized_readings(F.col("first.measurements")).alias("_r"))
+    normalized = accepted.select(*base, normalized_readings(F.col("first.measurements")).alias("_r"))
     return normalized.select(*base, *measure_columns(F.col("_r")))
 
 

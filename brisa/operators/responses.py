@@ -80,12 +80,12 @@ def too_long(first: Column) -> Column:
     return out
 
 
-def parse_locations(responses: DataFrame, strict: bool = True) -> DataFrame:
+def parse_locations(responses: DataFrame, require_id: bool = True, check_width: bool = True) -> DataFrame:
     """Decode ``locations`` responses; adds ``first`` and ``reason``.
 
     Accepted means status 200 and a JSON body whose ``results`` has a first
-    element. ``strict`` adds the load checks: the payload id must be an integer
-    and no text field may exceed the declared width.
+    element. ``require_id`` rejects a payload without an integer id (``no_id``);
+    ``check_width`` rejects text wider than the declared columns (``too_long``).
     """
     parsed = with_first_result(
         _ok_body(responses.filter(F.col("endpoint") == LOCATIONS)), LOCATIONS_ELEMENT, "_body"
@@ -95,10 +95,10 @@ def parse_locations(responses: DataFrame, strict: bool = True) -> DataFrame:
         .when(~F.col("json_ok"), F.lit(BAD_JSON))
         .when(F.col("n_results") == 0, F.lit(NO_RESULTS))
     )
-    if strict:
-        reason = reason.when(json_int(F.col("first.id")).isNull(), F.lit(NO_ID)).when(
-            too_long(F.col("first")), F.lit(TOO_LONG)
-        )
+    if require_id:
+        reason = reason.when(json_int(F.col("first.id")).isNull(), F.lit(NO_ID))
+    if check_width:
+        reason = reason.when(too_long(F.col("first")), F.lit(TOO_LONG))
     return parsed.withColumn("reason", reason).drop("_body")
 
 
@@ -115,5 +115,5 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def reject_responses(responses: DataFrame) -> DataFrame:
     """Every landed response that cannot be loaded, once per request, with its reason."""
     latest = parse_latest(responses).select(*REJECT_COLUMNS)
-    stations = parse_locations(responses, strict=True).select(*REJECT_COLUMNS)
+    stations = parse_locations(responses).select(*REJECT_COLUMNS)
     return dedupe_responses(latest.unionByName(stations).filter(F.col("reason").isNotNull()))

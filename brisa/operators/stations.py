@@ -26,14 +26,14 @@ def flat_columns() -> list:
     ]
 
 
-def station_snapshots(responses: DataFrame, strict: bool = False) -> DataFrame:
+def station_snapshots(responses: DataFrame, require_id: bool = False, check_width: bool = False) -> DataFrame:
     """Every accepted station-detail response flattened, copies of a request included.
 
     Columns: ``request_id``, ``requested_id`` (the id asked for), ``fetched_at``,
     ``body`` and the dimension's columns, whose ``location_id`` is the payload's
-    own id. ``strict`` applies the load checks (integer id, declared widths).
+    own id. ``require_id`` and ``check_width`` apply the load checks.
     """
-    parsed = parse_locations(responses.filter(F.col("status") == 200), strict=strict)
+    parsed = parse_locations(responses.filter(F.col("status") == 200), require_id, check_width)
     return parsed.filter(F.col("reason").isNull()).select(
         "request_id",
         F.col("location_id").alias("requested_id"),

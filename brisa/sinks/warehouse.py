@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brisa.functions.timefmt import stamp
-from brisa.schemas import LOCATIONS, measurements_schema
+from brisa.schemas import LOCATIONS, REJECTS, measurements_schema
 
 LOCATIONS_TABLE = "locations"
 MEASUREMENTS_TABLE = "aq_measurements"
+REJECTS_TABLE = "rejects"
 STAGING_SUFFIX = "_stg"
 WORK_SUFFIX = "_work"
 
@@ -60,6 +61,7 @@ def table_specs(grain: str = "day") -> dict[str, TableSpec]:
     return {
         LOCATIONS_TABLE: TableSpec(LOCATIONS_TABLE, LOCATIONS, ("location_id",)),
         MEASUREMENTS_TABLE: facts,
+        REJECTS_TABLE: TableSpec(REJECTS_TABLE, REJECTS, ("request_id",)),
     }
 
 
@@ -193,6 +195,21 @@ class Warehouse:
             raise ValueError(f"unknown load mode {mode!r}; use replace, append or upsert")
         return self.read(name)
 
+    def rewrite(self, rows: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with rows computed from it, through the work table.
+
+        Spark cannot overwrite a folder it is reading, so the rows are written to
+        ``<name>_work`` first and published from there.
+        """
+        work = name + WORK_SUFFIX
+        self.write(rows, work, "overwrite")
+        self.write(self.read(work), name, "overwrite")
+        return self.read(name)
+
+    def quarantine(self, rejects: DataFrame) -> None:
+        """Record rejected responses; keyed on ``request_id``, so a rerun adds nothing twice."""
+        self.upsert(rejects, REJECTS_TABLE)
+
     def stage(self, batch: DataFrame, name: str) -> DataFrame:
         """Empty ``<name>_stg`` and fill it with the batch; returns the staged rows."""
         staging = name + STAGING_SUFFIX
