@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import LOCATIONS_ELEMENT, json_int, with_first_result
+from brisa.functions.payload import json_int
 from brisa.functions.timefmt import parse_utc
 from brisa.operators import readings as rd
 from brisa.operators import responses as rs
