@@ -30,6 +30,10 @@ from brisa.schemas import LOCATIONS, REJECTS, measurements_schema
 LOCATIONS_TABLE = "locations"
 MEASUREMENTS_TABLE = "aq_measurements"
 REJECTS_TABLE = "rejects"
+# Side tables of the streaming loads: the winning poll of every loaded key,
+# with the fetch time and body that later polls are compared against.
+MEASUREMENT_POLLS_TABLE = "aq_measurements_polls"
+LOCATION_POLLS_TABLE = "locations_polls"
 STAGING_SUFFIX = "_stg"
 WORK_SUFFIX = "_work"
 
@@ -50,18 +54,28 @@ class TableSpec:
         return self.schema
 
 
+def _with_poll(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        schema.fields + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("body", T.StringType())]
+    )
+
+
 def table_specs(grain: str = "day") -> dict[str, TableSpec]:
-    """The two target tables at a storage grain."""
+    """The tables of a warehouse at a storage grain."""
+    facts_schema = measurements_schema(grain)
     if grain == "day":
-        facts = TableSpec(MEASUREMENTS_TABLE, measurements_schema("day"), ("location_id", "date"), "date")
+        layout = ("date", None)
     elif grain == "hour":
-        facts = TableSpec(MEASUREMENTS_TABLE, measurements_schema("hour"), ("location_id", "date"), "day", "date")
+        layout = ("day", "date")
     else:
         raise ValueError(f"unknown grain {grain!r}; use 'day' or 'hour'")
+    key = ("location_id", "date")
     return {
         LOCATIONS_TABLE: TableSpec(LOCATIONS_TABLE, LOCATIONS, ("location_id",)),
-        MEASUREMENTS_TABLE: facts,
+        MEASUREMENTS_TABLE: TableSpec(MEASUREMENTS_TABLE, facts_schema, key, *layout),
         REJECTS_TABLE: TableSpec(REJECTS_TABLE, REJECTS, ("request_id",)),
+        MEASUREMENT_POLLS_TABLE: TableSpec(MEASUREMENT_POLLS_TABLE, _with_poll(facts_schema), key, *layout),
+        LOCATION_POLLS_TABLE: TableSpec(LOCATION_POLLS_TABLE, _with_poll(LOCATIONS), ("location_id",)),
     }
 
 
@@ -79,7 +93,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def spec(self, name: str) -> TableSpec:
-        base = name.removesuffix(STAGING_SUFFIX).removesuffix(WORK_SUFFIX)
+        base = name.removesuffix(WORK_SUFFIX).removesuffix(STAGING_SUFFIX)
         spec = self.specs[base]
         return TableSpec(name, spec.schema, spec.key, spec.partition_by, spec.day_of)
 
