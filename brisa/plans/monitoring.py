@@ -200,7 +200,10 @@ def measure_completeness(spark: SparkSession, root: str) -> DataFrame:
 def approx_stations_reporting(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stations with an accepted readings poll per UTC day (HyperLogLog++)."""
     rows = rd.pivot_readings(read_table(spark, root, "responses")).select("location_id", F.to_date("fetched_at").alias("date"))
-    return rows.groupBy("date").agg(F.approx_count_distinct("location_id", rsd).cast("double").alias("stations_est"))
+    # Station ids are close integers; mixing them through xxhash64 first keeps
+    # the sketch's small-count estimate from running low on correlated hashes.
+    sketch = F.approx_count_distinct(F.xxhash64("location_id"), rsd)
+    return rows.groupBy("date").agg(sketch.cast("double").alias("stations_est"))
 
 
 def station_attribute_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -176,3 +176,36 @@ def rejects(pdf):
         if reason:
             out[r.request_id] = reason
     return out
+
+
+def explode(pdf):
+    """One dict per measurement entry of every decodable ``latest`` poll with a first result."""
+    out = []
+    for r in unique_requests(pdf[(pdf.endpoint == "latest")]).itertuples():
+        if latest_reason(r.status, r.body) in ("http_error", "bad_json", "no_results"):
+            continue
+        first = _results(json.loads(r.body))[0]
+        m = first.get("measurements") if isinstance(first, dict) else None
+        if not isinstance(m, list):
+            continue
+        for pos, it in enumerate(m):
+            it = it if isinstance(it, dict) else {}
+            p = it.get("parameter")
+            out.append({"request_id": r.request_id, "location_id": r.location_id,
+                        "fetched_at": r.fetched_at.to_pydatetime(), "pos": pos,
+                        "parameter": p if p is None else str(p), "value": _value(it.get("value"))[0],
+                        "lastUpdated": it.get("lastUpdated")})
+    return out
+
+
+def snapshots(pdf):
+    """Flattened accepted station payloads (no id or width checks), one per request."""
+    out = []
+    for r in unique_requests(pdf[pdf.endpoint == "locations"]).itertuples():
+        if locations_reason(r.status, r.body, require_id=False, check_width=False) is None:
+            first = _results(json.loads(r.body))[0]
+            text = first.get("lastUpdated") if isinstance(first, dict) else None
+            out.append({"request_id": r.request_id, "requested_id": r.location_id,
+                        "fetched_at": r.fetched_at.to_pydatetime(), "last_updated_text": text,
+                        "body": r.body, **flatten(r.body)})
+    return out
