@@ -57,6 +57,19 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body") -> Da
     )
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.filter(condition)`` for conditions over decoded payload columns.
+
+    A plain filter is pushed below the projection that decodes the body, and
+    the optimizer then copies the decoding into the predicate, parsing every
+    body several times. Keeping rows through a generator (an array of zero or
+    one row, exploded) is not crossed by predicate pushdown, so each body is
+    decoded once.
+    """
+    row = F.when(condition, F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.select(F.explode(F.array_compact(F.array(row))).alias("_kept")).select("_kept.*")
+
+
 def json_int(text: Column) -> Column:
     """A JSON integer read as text, as BIGINT; null for fractions, text and overflow."""
     return F.when(text.rlike(r"^-?\d+$"), text.try_cast("bigint"))

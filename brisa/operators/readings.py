@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import numeric_value
+from brisa.functions.payload import keep_rows, numeric_value
 from brisa.functions.timefmt import stamp
 from brisa.operators.responses import parse_latest
 from brisa.schemas import MEASURES
@@ -52,7 +52,7 @@ def pivot_readings(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns: ``request_id``, the requested ``location_id``, ``fetched_at``, any
     extra ``keep`` columns, then the 13 measures.
     """
-    accepted = parse_latest(responses.filter(F.col("status") == 200)).filter(F.col("reason").isNull())
+    accepted = keep_rows(parse_latest(responses.filter(F.col("status") == 200)), F.col("reason").isNull())
     base = ["request_id", "location_id", "fetched_at", *keep]
     normalized = accepted.select(*base, normalized_readings(F.col("first.measurements")).alias("_r"))
     return normalized.select(*base, *measure_columns(F.col("_r")))
@@ -84,7 +84,7 @@ def explode_readings(responses: DataFrame) -> DataFrame:
     ``pos``, ``parameter`` as given, ``value`` as a number or null.
     """
     parsed = parse_latest(responses.filter(F.col("status") == 200))
-    usable = parsed.filter(F.col("json_ok") & (F.col("n_results") > 0)).dropDuplicates(["request_id"])
+    usable = keep_rows(parsed, F.col("json_ok") & (F.col("n_results") > 0)).dropDuplicates(["request_id"])
     exploded = usable.select(
         "request_id", "location_id", "fetched_at", F.posexplode("first.measurements").alias("pos", "_m")
     )

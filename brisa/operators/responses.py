@@ -15,6 +15,7 @@ from brisa.functions.payload import (
     LOCATIONS_ELEMENT,
     is_bad_value,
     json_int,
+    keep_rows,
     with_first_result,
 )
 from brisa.schemas import LOCATION_TEXT_COLUMNS, MAX_TEXT_BYTES
@@ -107,13 +108,14 @@ REJECT_COLUMNS = ("request_id", "endpoint", "location_id", "fetched_at", "reason
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rejected rows of a parsed batch, one per request, with the reason."""
-    return dedupe_responses(
-        parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    )
+    return dedupe_responses(keep_rows(parsed.select(*REJECT_COLUMNS), F.col("reason").isNotNull()))
 
 
 def reject_responses(responses: DataFrame) -> DataFrame:
     """Every landed response that cannot be loaded, once per request, with its reason."""
     latest = parse_latest(responses).select(*REJECT_COLUMNS)
     stations = parse_locations(responses).select(*REJECT_COLUMNS)
-    return dedupe_responses(latest.unionByName(stations).filter(F.col("reason").isNotNull()))
+    rejects = keep_rows(latest, F.col("reason").isNotNull()).unionByName(
+        keep_rows(stations, F.col("reason").isNotNull())
+    )
+    return dedupe_responses(rejects)

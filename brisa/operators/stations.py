@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import json_double, json_int
+from brisa.functions.payload import json_double, json_int, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators.responses import parse_locations
 from brisa.schemas import LOCATIONS
@@ -34,7 +34,7 @@ def station_snapshots(responses: DataFrame, require_id: bool = False, check_widt
     own id. ``require_id`` and ``check_width`` apply the load checks.
     """
     parsed = parse_locations(responses.filter(F.col("status") == 200), require_id, check_width)
-    return parsed.filter(F.col("reason").isNull()).select(
+    return keep_rows(parsed, F.col("reason").isNull()).select(
         "request_id",
         F.col("location_id").alias("requested_id"),
         "fetched_at",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import json_int
+from brisa.functions.payload import json_int, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators import readings as rd
 from brisa.operators import responses as rs
@@ -93,7 +93,7 @@ def parse_last_updated(spark: SparkSession, root: str) -> DataFrame:
     parsed = rs.parse_locations(_responses(spark, root).filter(F.col("status") == 200), require_id=False,
                                 check_width=False)
     return (
-        parsed.filter(F.col("reason").isNull())
+        keep_rows(parsed, F.col("reason").isNull())
         .select("request_id", F.col("first.lastUpdated").alias("last_updated_text"))
         .dropDuplicates(["request_id"])
         .withColumn("last_updated", parse_utc(F.col("last_updated_text")))
@@ -104,7 +104,7 @@ def payload_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Accepted station payloads whose own id is missing or differs from the requested id."""
     parsed = rs.parse_locations(_responses(spark, root).filter(F.col("status") == 200), require_id=False,
                                 check_width=False)
-    rows = parsed.filter(F.col("reason").isNull()).select(
+    rows = keep_rows(parsed, F.col("reason").isNull()).select(
         "request_id", F.col("location_id").alias("requested_id"), json_int(F.col("first.id")).alias("payload_id")
     )
     return rows.filter(~F.col("payload_id").eqNullSafe(F.col("requested_id"))).dropDuplicates(["request_id"])

@@ -128,8 +128,8 @@ def append_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replace_measurements(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of the fact table from all landed readings."""
-    wh = seeded_warehouse(spark, root, tables=(MEASUREMENTS_TABLE,))
+    """Full refresh of the fact table from all landed readings; stored rows are discarded."""
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     return ingest_measurements(wh, read_table(spark, root, "responses"), "replace")
 
 
@@ -153,7 +153,7 @@ def append_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_locations(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the dimension: one row per payload id from all landed details."""
-    wh = seeded_warehouse(spark, root, tables=(LOCATIONS_TABLE,))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     return ingest_locations(wh, read_table(spark, root, "responses"), "replace")
 
 

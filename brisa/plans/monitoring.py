@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brisa.functions.payload import keep_rows
 from brisa.functions.timefmt import parse_utc, stamp
 from brisa.operators import readings as rd
 from brisa.operators import responses as rs
@@ -161,7 +162,7 @@ def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
 def stale_readings(spark: SparkSession, root: str) -> DataFrame:
     """Accepted polls whose newest reading is more than a day older than the fetch."""
     parsed = rs.parse_latest(read_table(spark, root, "responses").filter(F.col("status") == 200))
-    accepted = parsed.filter(F.col("reason").isNull())
+    accepted = keep_rows(parsed, F.col("reason").isNull())
     newest = F.array_max(F.transform(F.col("first.measurements"), lambda x: parse_utc(x["lastUpdated"])))
     rows = accepted.select("request_id", "location_id", "fetched_at", newest.alias("newest_reading")).dropDuplicates(
         ["request_id"]
@@ -236,8 +237,7 @@ def reconcile_measurements(spark: SparkSession, root: str, start: dt.date = RECO
                            end: dt.date = RECONCILE_TO) -> DataFrame:
     """Stored day rows against what the landed responses give, per key, for the overlapping days."""
     responses = read_table(spark, root, "responses")
-    accepted = rs.parse_latest(responses.filter(F.col("status") == 200))
-    accepted = accepted.filter(F.col("reason").isNull())
+    accepted = keep_rows(rs.parse_latest(responses.filter(F.col("status") == 200)), F.col("reason").isNull())
     pivoted = accepted.select(
         "location_id", "fetched_at", "body", rd.normalized_readings(F.col("first.measurements")).alias("_r")
     ).select("location_id", "fetched_at", "body", *rd.measure_columns(F.col("_r")))

@@ -127,13 +127,11 @@ class Warehouse:
         if spec.day_of:
             df = df.withColumn(spec.partition_by, stamp(F.col(spec.day_of), "day"))
         if spec.partition_by:
-            # Range-partition on (day, station, row hash): a large day, or a busy
-            # station's day, spreads over many writer tasks, yet each file holds
-            # one day ordered by station, so Parquet statistics prune station lookups.
-            spread = F.xxhash64(*[F.col(c) for c in spec.schema.fieldNames()])
-            df = df.repartitionByRange(spec.partition_by, "location_id", spread).sortWithinPartitions(
-                spec.partition_by, "location_id"
-            )
+            # Rebalance on the day: adaptive execution splits a large day (or a
+            # busy station's day) over several writer tasks and packs small days
+            # together, without a sampling pass. Rows are ordered by station
+            # inside each file, so Parquet statistics prune station lookups.
+            df = df.hint("rebalance", spec.partition_by).sortWithinPartitions(spec.partition_by, "location_id")
         return df
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", dynamic: bool = False) -> None:
@@ -238,9 +236,11 @@ class Warehouse:
         key = list(key or spec.key)
         if not key:
             raise ValueError("an upsert needs at least one key column")
-        if not self.exists(name):
-            self.create_empty(name)
         staged = self.stage(batch, name)
+        if not self.exists(name):
+            # Nothing stored yet: the staged batch is the whole table.
+            self.write(staged, name, "overwrite")
+            return
         work = name + WORK_SUFFIX
         if spec.partition_by:
             day_col = spec.day_of or spec.partition_by

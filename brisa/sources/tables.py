@@ -25,10 +25,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` under ``root`` with its declared columns."""
+    """Table ``name`` under ``root`` with its declared columns.
+
+    The landing table (``responses``) is spread over the cluster's cores when
+    its files give fewer scan tasks than cores, since decoding bodies is the
+    CPU-heavy step of most jobs.
+    """
     schema = DECLARED.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name == "responses" else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the default parallelism.
+
+    A large landing table already has thousands of scan splits and is returned
+    as is; a small one (one file, one row group) would otherwise be decoded by
+    a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brisa.functions.timefmt import stamp
-from brisa.operators.responses import REJECT_COLUMNS, dedupe_responses, parse_latest, parse_locations
+from brisa.operators.responses import reject_responses
 from brisa.plans.loads import _rejects, decoded_readings, decoded_stations, seeded_warehouse
 from brisa.schemas import LOCATIONS, MEASURES, RESPONSES
 from brisa.session import new_run_dir
@@ -35,7 +35,7 @@ from brisa.sinks.warehouse import (
     REJECTS_TABLE,
     Warehouse,
 )
-from brisa.sources.tables import table_path
+from brisa.sources.tables import spread, table_path
 
 POLL = ("fetched_at", "body")
 
@@ -107,9 +107,7 @@ def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
 
 def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
     """Append the batch's rejected requests that the rejects table does not hold yet."""
-    latest = parse_latest(batch).select(*REJECT_COLUMNS)
-    stations = parse_locations(batch).select(*REJECT_COLUMNS)
-    rejects = dedupe_responses(latest.unionByName(stations).filter(F.col("reason").isNotNull()))
+    rejects = reject_responses(batch)
     if not wh.exists(REJECTS_TABLE):
         wh.create_empty(REJECTS_TABLE)
     fresh = rejects.join(wh.read(REJECTS_TABLE).select("request_id"), "request_id", "left_anti")
@@ -134,7 +132,7 @@ def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: s
     source = landing_stream(spark, landing, max_files_per_trigger)
     if endpoint:
         source = source.filter(F.col("endpoint") == endpoint)
-    writer = source.writeStream.foreachBatch(lambda df, _batch_id: fold(wh, df)).option(
+    writer = source.writeStream.foreachBatch(lambda df, _batch_id: fold(wh, spread(df))).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
