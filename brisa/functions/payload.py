@@ -25,35 +25,36 @@ LOCATIONS_ELEMENT = (
 )
 
 
-def with_first_result(df: DataFrame, element_ddl: str, body: str = "body") -> DataFrame:
-    """Decode ``body`` and add ``json_ok``, ``n_results`` and ``first``.
+def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefix: str = "") -> DataFrame:
+    """Decode ``body`` and add ``json_ok``, ``n_results`` and ``first`` (names after ``prefix``).
 
     ``json_ok`` is true when the body is a JSON text; ``n_results`` is the length
     of ``results`` when it is a list, else 0; ``first`` is its first element
     typed by ``element_ddl`` (null when there is none).
     """
     payload_ddl = f"struct<results:array<{element_ddl}>,_corrupt:string>"
-    parsed = df.withColumn("_payload", F.from_json(F.col(body), payload_ddl, JSON_OPTIONS))
-    corrupt = F.col("_payload._corrupt").isNotNull()
+    decoded = f"_{prefix}payload"
+    parsed = df.withColumn(decoded, F.from_json(F.col(body), payload_ddl, JSON_OPTIONS))
+    corrupt = F.col(f"{decoded}._corrupt").isNotNull()
     variant = F.try_parse_json(F.col(body))
     results_variant = F.try_variant_get(variant, "$.results", "array<variant>")
     json_ok = (
-        F.when(F.col(body).isNull() | F.col("_payload").isNull(), F.lit(False))
+        F.when(F.col(body).isNull() | F.col(decoded).isNull(), F.lit(False))
         .when(corrupt, variant.isNotNull())
         .otherwise(F.lit(True))
     )
     n_results = F.coalesce(
-        F.when(corrupt, F.size(results_variant)).otherwise(F.size(F.col("_payload.results"))),
+        F.when(corrupt, F.size(results_variant)).otherwise(F.size(F.col(f"{decoded}.results"))),
         F.lit(0),
     )
     first = F.when(corrupt, F.try_variant_get(variant, "$.results[0]", element_ddl)).otherwise(
-        F.get(F.col("_payload.results"), 0)
+        F.get(F.col(f"{decoded}.results"), 0)
     )
     return (
-        parsed.withColumn("json_ok", json_ok)
-        .withColumn("n_results", n_results)
-        .withColumn("first", first)
-        .drop("_payload")
+        parsed.withColumn(prefix + "json_ok", json_ok)
+        .withColumn(prefix + "n_results", n_results)
+        .withColumn(prefix + "first", first)
+        .drop(decoded)
     )
 
 

@@ -47,6 +47,35 @@ def _http_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") != 200)
 
 
+def latest_reason(prefix: str = "") -> Column:
+    """Why a decoded ``latest`` response cannot be loaded; null when it is accepted."""
+    readings = F.col(prefix + "first.measurements")
+    return (
+        F.when(_http_failed(), F.lit(HTTP_ERROR))
+        .when(~F.col(prefix + "json_ok"), F.lit(BAD_JSON))
+        .when(F.col(prefix + "n_results") == 0, F.lit(NO_RESULTS))
+        .when(F.coalesce(F.size(readings), F.lit(0)) == 0, F.lit(NO_MEASUREMENTS))
+        .when(
+            ~F.forall(readings, lambda x: x["parameter"].isNotNull() & ~is_bad_value(x["value"])),
+            F.lit(BAD_READING),
+        )
+    )
+
+
+def locations_reason(prefix: str = "", require_id: bool = True, check_width: bool = True) -> Column:
+    """Why a decoded ``locations`` response cannot be loaded; null when it is accepted."""
+    reason = (
+        F.when(_http_failed(), F.lit(HTTP_ERROR))
+        .when(~F.col(prefix + "json_ok"), F.lit(BAD_JSON))
+        .when(F.col(prefix + "n_results") == 0, F.lit(NO_RESULTS))
+    )
+    if require_id:
+        reason = reason.when(json_int(F.col(prefix + "first.id")).isNull(), F.lit(NO_ID))
+    if check_width:
+        reason = reason.when(too_long(F.col(prefix + "first")), F.lit(TOO_LONG))
+    return reason
+
+
 def parse_latest(responses: DataFrame) -> DataFrame:
     """Decode ``latest`` responses; adds ``first`` (the first result) and ``reason``.
 
@@ -57,18 +86,7 @@ def parse_latest(responses: DataFrame) -> DataFrame:
     parsed = with_first_result(
         _ok_body(responses.filter(F.col("endpoint") == LATEST)), LATEST_ELEMENT, "_body"
     )
-    readings = F.col("first.measurements")
-    reason = (
-        F.when(_http_failed(), F.lit(HTTP_ERROR))
-        .when(~F.col("json_ok"), F.lit(BAD_JSON))
-        .when(F.col("n_results") == 0, F.lit(NO_RESULTS))
-        .when(F.coalesce(F.size(readings), F.lit(0)) == 0, F.lit(NO_MEASUREMENTS))
-        .when(
-            ~F.forall(readings, lambda x: x["parameter"].isNotNull() & ~is_bad_value(x["value"])),
-            F.lit(BAD_READING),
-        )
-    )
-    return parsed.withColumn("reason", reason).drop("_body")
+    return parsed.withColumn("reason", latest_reason()).drop("_body")
 
 
 def too_long(first: Column) -> Column:
@@ -91,16 +109,7 @@ def parse_locations(responses: DataFrame, require_id: bool = True, check_width:
     parsed = with_first_result(
         _ok_body(responses.filter(F.col("endpoint") == LOCATIONS)), LOCATIONS_ELEMENT, "_body"
     )
-    reason = (
-        F.when(_http_failed(), F.lit(HTTP_ERROR))
-        .when(~F.col("json_ok"), F.lit(BAD_JSON))
-        .when(F.col("n_results") == 0, F.lit(NO_RESULTS))
-    )
-    if require_id:
-        reason = reason.when(json_int(F.col("first.id")).isNull(), F.lit(NO_ID))
-    if check_width:
-        reason = reason.when(too_long(F.col("first")), F.lit(TOO_LONG))
-    return parsed.withColumn("reason", reason).drop("_body")
+    return parsed.withColumn("reason", locations_reason("", require_id, check_width)).drop("_body")
 
 
 REJECT_COLUMNS = ("request_id", "endpoint", "location_id", "fetched_at", "reason")
@@ -112,10 +121,19 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def reject_responses(responses: DataFrame) -> DataFrame:
-    """Every landed response that cannot be loaded, once per request, with its reason."""
-    latest = parse_latest(responses).select(*REJECT_COLUMNS)
-    stations = parse_locations(responses).select(*REJECT_COLUMNS)
-    rejects = keep_rows(latest, F.col("reason").isNotNull()).unionByName(
-        keep_rows(stations, F.col("reason").isNotNull())
+    """Every landed response that cannot be loaded, once per request, with its reason.
+
+    Both endpoints are decoded in one pass over the landing table: each body is
+    parsed with its endpoint's schema, the other parse sees a null.
+    """
+    ok = F.col("status") == 200
+    both = responses.withColumn("_lb", F.when(ok & (F.col("endpoint") == LATEST), F.col("body"))).withColumn(
+        "_sb", F.when(ok & (F.col("endpoint") == LOCATIONS), F.col("body"))
+    )
+    both = with_first_result(both, LATEST_ELEMENT, "_lb", prefix="l_")
+    both = with_first_result(both, LOCATIONS_ELEMENT, "_sb", prefix="s_")
+    reason = F.when(F.col("endpoint") == LATEST, latest_reason("l_")).when(
+        F.col("endpoint") == LOCATIONS, locations_reason("s_")
     )
-    return dedupe_responses(rejects)
+    decided = both.select(*REJECT_COLUMNS[:-1], reason.alias("reason"))
+    return dedupe_responses(keep_rows(decided, F.col("reason").isNotNull()))

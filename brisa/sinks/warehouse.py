@@ -73,7 +73,7 @@ def table_specs(grain: str = "day") -> dict[str, TableSpec]:
     return {
         LOCATIONS_TABLE: TableSpec(LOCATIONS_TABLE, LOCATIONS, ("location_id",)),
         MEASUREMENTS_TABLE: TableSpec(MEASUREMENTS_TABLE, facts_schema, key, *layout),
-        REJECTS_TABLE: TableSpec(REJECTS_TABLE, REJECTS, ("request_id",)),
+        REJECTS_TABLE: TableSpec(REJECTS_TABLE, REJECTS, ("request_id",), "day", "fetched_at"),
         MEASUREMENT_POLLS_TABLE: TableSpec(MEASUREMENT_POLLS_TABLE, _with_poll(facts_schema), key, *layout),
         LOCATION_POLLS_TABLE: TableSpec(LOCATION_POLLS_TABLE, _with_poll(LOCATIONS), ("location_id",)),
     }
@@ -219,8 +219,22 @@ class Warehouse:
         return self.read(name)
 
     def quarantine(self, rejects: DataFrame) -> None:
-        """Record rejected responses; keyed on ``request_id``, so a rerun adds nothing twice."""
-        self.upsert(rejects, REJECTS_TABLE)
+        """Append rejected requests the rejects table does not hold yet.
+
+        The table is partitioned by fetch day, so the check for requests already
+        quarantined reads only the days of this batch; a rerun adds nothing.
+        """
+        staging = REJECTS_TABLE + STAGING_SUFFIX
+        self.write(rejects, staging, "overwrite")
+        staged = self.read(staging)
+        if not self.exists(REJECTS_TABLE):
+            self.write(staged, REJECTS_TABLE, "overwrite")
+            return
+        days = [r[0] for r in staged.select(stamp(F.col("fetched_at"), "day")).distinct().collect()]
+        if not days:
+            return
+        known = self.read(REJECTS_TABLE, days=days).select("request_id")
+        self.write(staged.join(known, "request_id", "left_anti"), REJECTS_TABLE, "append")
 
     def stage(self, batch: DataFrame, name: str) -> DataFrame:
         """Empty ``<name>_stg`` and fill it with the batch; returns the staged rows."""
@@ -228,15 +242,19 @@ class Warehouse:
         self.write(batch, staging, "overwrite")
         return self.read(staging)
 
-    def upsert(self, batch: DataFrame, name: str, key: Sequence[str] | None = None) -> None:
-        """Whole-row upsert on ``key``; a partitioned table rewrites only the touched partitions."""
+    def upsert(self, batch: DataFrame, name: str, key: Sequence[str] | None = None, staged: bool = False) -> None:
+        """Whole-row upsert on ``key``; a partitioned table rewrites only the touched partitions.
+
+        ``staged`` says the batch is already materialized (read from a written
+        table that the upsert does not touch), so it is not staged again.
+        """
         from brisa.operators.upsert import merge_rows
 
         spec = self.spec(name)
         key = list(key or spec.key)
         if not key:
             raise ValueError("an upsert needs at least one key column")
-        staged = self.stage(batch, name)
+        staged = batch if staged else self.stage(batch, name)
         if not self.exists(name):
             # Nothing stored yet: the staged batch is the whole table.
             self.write(staged, name, "overwrite")

@@ -79,7 +79,7 @@ def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
         winners = _newer_than_current(candidates, wh.read(MEASUREMENT_POLLS_TABLE), ["location_id", "date"])
         wh.upsert(winners, MEASUREMENT_POLLS_TABLE)
         staged = wh.read(MEASUREMENT_POLLS_TABLE + "_stg")
-        wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE)
+        wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE, staged=True)
     finally:
         decoded.unpersist()
 
@@ -100,19 +100,14 @@ def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
         winners = _newer_than_current(candidates, wh.read(LOCATION_POLLS_TABLE), ["location_id"])
         wh.upsert(winners, LOCATION_POLLS_TABLE)
         staged = wh.read(LOCATION_POLLS_TABLE + "_stg")
-        wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE)
+        wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE, staged=True)
     finally:
         decoded.unpersist()
 
 
 def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
     """Append the batch's rejected requests that the rejects table does not hold yet."""
-    rejects = reject_responses(batch)
-    if not wh.exists(REJECTS_TABLE):
-        wh.create_empty(REJECTS_TABLE)
-    fresh = rejects.join(wh.read(REJECTS_TABLE).select("request_id"), "request_id", "left_anti")
-    wh.write(fresh, REJECTS_TABLE + "_stg", "overwrite")
-    wh.write(wh.read(REJECTS_TABLE + "_stg"), REJECTS_TABLE, "append")
+    wh.quarantine(reject_responses(batch))
 
 
 FOLDS = {"readings": fold_readings, "locations": fold_locations, "rejects": fold_rejects}
