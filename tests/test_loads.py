@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from brisa.plans import loads
@@ -102,3 +103,47 @@ def test_upsert_rerun_changes_nothing(spark, tmp_path):
     assert first == want
     assert second == want
     assert spark_bag(wh.load(rows(), "aq_measurements", "upsert").select("location_id", "date", "pm25")) == want
+
+
+def _station_rows(responses, require_id=True):
+    out = []
+    for r in brute.unique_requests(responses[responses.endpoint == "locations"]).itertuples():
+        if brute.locations_reason(r.status, r.body, require_id=require_id) is None:
+            out.append({"fetched_at": r.fetched_at.to_pydatetime(), "body": r.body, **brute.flatten(r.body)})
+    return out
+
+
+def test_append_loads_keep_every_stored_row(spark, root, responses):
+    cols = ["location_id", "name", "country", "city", "sensor_type", "longitude", "latitude", "last_updated"]
+    stored = pq.read_table(table_path(root, "locations")).to_pylist()
+    got = loads.append_locations(spark, root)
+    assert spark_bag(got) == bag(stored + _station_rows(responses, require_id=False), cols)
+
+    facts = pq.read_table(table_path(root, "aq_measurements")).to_pylist()
+    polls = [{"location_id": r["location_id"], "date": r["fetched_at"].date(), **{m: r[m] for m in brute.MEASURES}}
+             for r in brute.latest_rows(responses)]
+    got = loads.append_measurements(spark, root)
+    assert spark_bag(got) == bag(facts + polls, got.columns)
+
+
+def test_load_locations_upserts_by_payload_id(spark, root, responses):
+    best = {}
+    for r in _station_rows(responses):
+        cand = (r["fetched_at"], r["body"])
+        if r["location_id"] not in best or cand > best[r["location_id"]][0]:
+            best[r["location_id"]] = (cand, r)
+    stored = pq.read_table(table_path(root, "locations")).to_pylist()
+    kept = [r for r in stored if r["location_id"] is None or r["location_id"] not in best]
+    got = loads.load_locations(spark, root)
+    assert spark_bag(got) == bag(kept + [v[1] for v in best.values()], got.columns)
+
+
+def test_run_etl_reports_on_the_upserted_tables(spark, root):
+    from brisa.plans import pipeline, report
+    from brisa.sources.tables import read_table
+
+    got = pipeline.run_etl(spark, root)
+    lo = loads.load_locations(spark, root)
+    m = loads.load_measurements(spark, root)
+    want = report.build_daily_report(lo, m, read_table(spark, root, "countries"), "2024-03-20")
+    assert spark_bag(got) == spark_bag(want)
