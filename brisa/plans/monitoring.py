@@ -83,10 +83,14 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     """Responses that landed after a newer fetch of the same station and endpoint.
 
     ``overtaken`` counts the responses with a later fetch that landed earlier.
-    First, a bucketed scan in landing order finds each response's latest fetch
-    time among earlier landings; only responses overtaken that way are late, and
-    their overtakers must have been fetched between the two times. A range join
-    on hourly fetch buckets then counts them exactly, touching only that window.
+    A bucketed scan in landing order first finds each response's latest fetch
+    time among earlier landings; only responses overtaken that way are late,
+    and their overtakers were fetched between the two times. Those fetch hours
+    are then summarized once per (station, endpoint, hour): the count, the
+    landing-time range and the sorted landing times. An hour landed wholly
+    before the late response counts in full, one landed wholly after counts
+    nothing, and only the remaining hours are searched, so the work grows with
+    the hours a delay spans, not with how often the station is polled.
     """
     req = _requests(spark, root, "location_id", "endpoint", "fetched_at", "landed_at")
     group = ["location_id", "endpoint"]
@@ -99,22 +103,35 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
         "_newest_before",
         unique_order=False,
     )
-    late = scanned.filter(F.col("_newest_before") > F.col("fetched_at"))
-    hours = F.sequence(stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour"), F.expr("INTERVAL 1 HOUR"))
-    probes = late.select(*group, "request_id", "fetched_at", "landed_at", F.explode(hours).alias("_hour"))
-    others = req.select(
-        *group,
-        F.col("request_id").alias("_other"),
-        F.col("fetched_at").alias("_o_fetched"),
-        F.col("landed_at").alias("_o_landed"),
-        stamp(F.col("fetched_at"), "hour").alias("_hour"),
+    late = keep_rows(scanned, F.col("_newest_before") > F.col("fetched_at")).drop("_landed_us")
+
+    hours = req.withColumn("_hour", stamp(F.col("fetched_at"), "hour")).groupBy(*group, "_hour").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("landed_at").alias("_first_landed"),
+        F.max("landed_at").alias("_last_landed"),
+        F.array_sort(F.collect_list(F.struct("landed_at", "fetched_at"))).alias("_polls"),
+    )
+    span = F.sequence(stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour"), F.expr("INTERVAL 1 HOUR"))
+    probes = late.select(*group, "request_id", "fetched_at", "landed_at", F.explode(span).alias("_hour"))
+    joined = probes.join(hours, [*group, "_hour"])
+    own_hour = F.col("_hour") == stamp(F.col("fetched_at"), "hour")
+    searched = F.size(
+        F.filter(
+            "_polls",
+            lambda p: (p["landed_at"] < F.col("landed_at")) & (p["fetched_at"] > F.col("fetched_at")),
+        )
     )
-    pairs = probes.join(others, [*group, "_hour"]).filter(
-        (F.col("_o_fetched") > F.col("fetched_at")) & (F.col("_o_landed") < F.col("landed_at"))
+    counted = (
+        F.when(own_hour, searched)
+        .when(F.col("_last_landed") < F.col("landed_at"), F.col("_n"))
+        .when(F.col("_first_landed") >= F.col("landed_at"), F.lit(0))
+        .otherwise(searched)
+    )
+    return (
+        joined.groupBy("request_id", *group, "fetched_at", "landed_at")
+        .agg(F.sum(counted).cast("bigint").alias("overtaken"))
+        .select("request_id", "location_id", "endpoint", "fetched_at", "landed_at", "overtaken")
     )
-    return pairs.groupBy("request_id", *group, "fetched_at", "landed_at").agg(
-        F.count(F.lit(1)).alias("overtaken")
-    ).select("request_id", "location_id", "endpoint", "fetched_at", "landed_at", "overtaken")
 
 
 def outage_runs(spark: SparkSession, root: str) -> DataFrame:
