@@ -44,3 +44,24 @@ def stamp(ts: Column, grain: str) -> Column:
     if grain == "hour":
         return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
     raise ValueError(f"unknown grain {grain!r}; use 'day' or 'hour'")
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """Microseconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ), with no time zone involved.
+
+    The difference is taken as a day-time interval, which is plain wall-clock
+    arithmetic, and then read field by field.
+    """
+    gap = later - earlier
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (
+        part("DAY").cast("bigint") * 86_400_000_000
+        + part("HOUR").cast("bigint") * 3_600_000_000
+        + part("MINUTE").cast("bigint") * 60_000_000
+        + (part("SECOND") * 1_000_000).cast("bigint")
+    )
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no time zone involved."""
+    return micros_between(ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

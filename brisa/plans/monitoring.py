@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.payload import keep_rows
-from brisa.functions.timefmt import parse_utc, stamp
+from brisa.functions.timefmt import epoch_micros, micros_between, parse_utc, stamp
 from brisa.operators import readings as rd
 from brisa.operators import responses as rs
 from brisa.operators.scan import max_before, previous_row
@@ -40,12 +40,11 @@ def _requests(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def _micros_between(later: str, earlier: str):
-    """Microseconds from ``earlier`` to ``later``, computed without any time zone."""
-    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
+    return micros_between(F.col(later), F.col(earlier))
 
 
 def _epoch_micros(col: str):
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(col))
+    return epoch_micros(F.col(col))
 
 
 def fetch_health(spark: SparkSession, root: str) -> DataFrame:
