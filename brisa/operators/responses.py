@@ -38,6 +38,26 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["request_id"])
 
 
+def ok_responses(responses: DataFrame) -> DataFrame:
+    """Fetches that returned HTTP 200; the rest are quarantined as ``http_error``."""
+    return responses.filter(F.col("status") == 200)
+
+
+def first_result(responses: DataFrame, element_ddl: str = LATEST_ELEMENT) -> DataFrame:
+    """Decodable bodies whose ``results`` list has a first element, decoded as ``first``.
+
+    Bodies that are missing, not JSON, or have a missing, null, non-list or
+    empty ``results`` drop out; only element 0 is kept.
+    """
+    decoded = with_first_result(responses, element_ddl)
+    return keep_rows(decoded, F.col("json_ok") & (F.col("n_results") > 0))
+
+
+def with_measurements(decoded: DataFrame) -> DataFrame:
+    """Rows of ``first_result`` whose first element has a non-empty ``measurements`` list."""
+    return keep_rows(decoded, F.coalesce(F.size(F.col("first.measurements")), F.lit(0)) > 0)
+
+
 def _ok_body(responses: DataFrame) -> DataFrame:
     # Only bodies of successful fetches are decoded; error pages never are.
     return responses.withColumn("_body", F.when(F.col("status") == 200, F.col("body")))

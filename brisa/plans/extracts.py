@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brisa.functions.payload import json_int, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators import readings as rd
+from brisa.operators.layout import preview
 from brisa.operators import responses as rs
 from brisa.operators.stations import flatten_locations as flatten_snapshots
 from brisa.schemas import MEASURES
@@ -71,7 +72,7 @@ def pivot_readings_dynamic(spark: SparkSession, root: str) -> DataFrame:
 def preview_extract(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` pivoted polls by station, fetch time and request, for a person to inspect."""
     rows = rd.accepted_readings(_responses(spark, root))
-    return rows.orderBy("location_id", "fetched_at", "request_id").limit(n)
+    return preview(rows, ["location_id", "fetched_at", "request_id"], n)
 
 
 def latest_poll_per_key(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brisa.functions.timefmt import stamp
+from brisa.operators.conform import conform, station_text_limits
+from brisa.operators.layout import cluster
 from brisa.schemas import LOCATIONS, REJECTS, measurements_schema
 
 LOCATIONS_TABLE = "locations"
@@ -123,7 +125,8 @@ class Warehouse:
         return df.select(*spec.schema.fieldNames())
 
     def _prepared(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        limits = station_text_limits() if spec.schema == LOCATIONS else None
+        df = conform(df, spec.schema, extra="error", max_text_bytes=limits)
         if spec.day_of:
             df = df.withColumn(spec.partition_by, stamp(F.col(spec.day_of), "day"))
         if spec.partition_by:
@@ -131,7 +134,7 @@ class Warehouse:
             # busy station's day) over several writer tasks and packs small days
             # together, without a sampling pass. Rows are ordered by station
             # inside each file, so Parquet statistics prune station lookups.
-            df = df.hint("rebalance", spec.partition_by).sortWithinPartitions(spec.partition_by, "location_id")
+            df = cluster(df, spec.partition_by, ["location_id"])
         return df
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", dynamic: bool = False) -> None:
