@@ -1,8 +1,9 @@
 """Load jobs: landed responses into the station dimension and the readings table.
 
-Every load decodes the landed bodies once (the decoded rows are persisted for
-the two consumers, the quarantine and the batch), quarantines what it cannot
-load with a reason, stages the batch, and publishes the table. Three load
+Every load decodes the landed bodies once and reduces them in one aggregation
+to the rejected requests plus one row per load key; that compact result is
+written to a work table that both the quarantine and the batch read. The load
+then stages the batch and publishes the table. Three load
 modes exist: ``upsert`` (the intended whole-row replacement by key),
 ``append`` (what a loader that skips the key comparison does) and ``replace``
 (full refresh).
@@ -10,15 +11,15 @@ modes exist: ``upsert`` (the intended whole-row replacement by key),
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.timefmt import stamp
-from brisa.operators.readings import latest_per_key, measure_columns, normalized_readings
-from brisa.operators.responses import REJECT_COLUMNS, dedupe_responses, parse_latest
-from brisa.operators.stations import flat_columns, latest_station_rows
-from brisa.operators.responses import parse_locations
+from brisa.operators.readings import measure_columns, normalized_readings
+from brisa.operators.responses import REJECT_COLUMNS, dedupe_responses, parse_latest, parse_locations
+from brisa.operators.stations import flat_columns
 from brisa.schemas import LOCATIONS, MEASURES
 from brisa.session import new_run_dir
 from brisa.sinks.warehouse import LOCATIONS_TABLE, MEASUREMENTS_TABLE, Warehouse
@@ -27,23 +28,22 @@ from brisa.sources.tables import read_table
 
 # -- decoded batches -----------------------------------------------------------
 def decoded_readings(responses: DataFrame) -> DataFrame:
-    """``latest`` responses decoded once: reject columns, ``body`` and the 13 measures.
-
-    Measures and body are filled for accepted rows only.
-    """
+    """``latest`` responses decoded once: reject columns, ``requested_id``, ``body``
+    and the 13 measures. Measures and body are filled for accepted rows only."""
     parsed = parse_latest(responses)
     accepted = F.col("reason").isNull()
     normalized = parsed.select(
         *REJECT_COLUMNS,
+        F.col("location_id").alias("requested_id"),
         F.when(accepted, F.col("body")).alias("body"),
         F.when(accepted, normalized_readings(F.col("first.measurements"))).alias("_r"),
     )
-    return normalized.select(*REJECT_COLUMNS, "body", *measure_columns(F.col("_r")))
+    return normalized.select(*REJECT_COLUMNS, "requested_id", "body", *measure_columns(F.col("_r")))
 
 
 def decoded_stations(responses: DataFrame, require_id: bool = True, check_width: bool = True) -> DataFrame:
-    """``locations`` responses decoded once: reject columns (the requested id as
-    ``requested_id``), ``body`` and the dimension's columns."""
+    """``locations`` responses decoded once: reject columns (the asked-for id as
+    ``requested_id``), ``body`` and the dimension's columns (payload id as ``location_id``)."""
     parsed = parse_locations(responses, require_id, check_width)
     return parsed.select(
         "request_id",
@@ -56,33 +56,72 @@ def decoded_stations(responses: DataFrame, require_id: bool = True, check_width:
     )
 
 
+DECISION = ("request_id", "endpoint", "requested_id", "fetched_at", "reason")
+
+
+def reduce_decoded(decoded: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per rejected request and one per load key of the accepted rows.
+
+    Rejected rows group by request (re-landed copies are identical); accepted
+    rows group by ``keys`` and keep the row with the latest ``fetched_at``, a
+    tie going to the greater body. It is a single aggregation with map-side
+    partial aggregation, so the quarantine and the batch come from one decode
+    and one shuffle, and a busy key never gathers its polls in one task.
+    Output: ``_accepted``, the decision columns and ``values``.
+    """
+    ok = F.col("reason").isNull()
+    group = [ok.alias("_accepted"), F.when(~ok, F.col("request_id")).alias("_request")]
+    group += [F.when(ok, F.col(k)).alias(f"_key_{i}") for i, k in enumerate(keys)]
+    rank = F.struct(F.col("fetched_at"), F.coalesce(F.col("body"), F.lit("")))
+    best = F.max_by(F.struct(*DECISION, *values), rank).alias("_best")
+    return decoded.groupBy(*group).agg(best).select("_accepted", "_best.*")
+
+
+def rejects_of(reduced: DataFrame) -> DataFrame:
+    """The quarantine rows of a reduced batch."""
+    return reduced.filter(~F.col("_accepted")).select(
+        "request_id", "endpoint", F.col("requested_id").alias("location_id"), "fetched_at", "reason"
+    )
+
+
 def _rejects(decoded: DataFrame) -> DataFrame:
-    if "requested_id" in decoded.columns:
-        decoded = decoded.drop("location_id").withColumnRenamed("requested_id", "location_id")
-    return dedupe_responses(decoded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
+    return rejects_of(reduce_decoded(decoded, ["request_id"], []))
 
 
 # -- loads into a warehouse ----------------------------------------------------
+def reduced_readings(responses: DataFrame, grain: str, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
+    """Decoded and reduced ``latest`` responses: rejects plus one row per load key.
+
+    The key is the station and the grain of ``fetched_at``, or the request for
+    ``append``. ``keep_poll`` keeps the winner's ``fetched_at`` and ``body``.
+    """
+    decoded = decoded_readings(responses).withColumn("date", stamp(F.col("fetched_at"), grain))
+    keys = ["request_id"] if mode == "append" else ["requested_id", "date"]
+    values = ["date", *MEASURES, *(["body"] if keep_poll else [])]
+    return reduce_decoded(decoded, keys, values)
+
+
 def ingest_measurements(wh: Warehouse, responses: DataFrame, mode: str = "upsert") -> DataFrame:
     """Load accepted ``latest`` responses into ``aq_measurements`` at the warehouse's grain.
 
     ``upsert`` and ``replace`` keep, per station and grain of ``fetched_at``, the
     latest poll (ties to the greater body); ``append`` adds one row per accepted
-    request. Returns the published table.
+    request. The reduced batch is written once to a work table, then both the
+    quarantine and the load read it. Returns the published table.
     """
-    decoded = decoded_readings(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.quarantine(_rejects(decoded))
-        accepted = decoded.filter(F.col("reason").isNull())
-        if mode == "append":
-            batch = dedupe_responses(accepted.select("request_id", "location_id", "fetched_at", *MEASURES)).select(
-                "location_id", stamp(F.col("fetched_at"), wh.grain).alias("date"), *MEASURES
-            )
-        else:
-            batch = latest_per_key(accepted, wh.grain)
-        return wh.load(batch, MEASUREMENTS_TABLE, mode)
-    finally:
-        decoded.unpersist()
+    reduced = wh.scratch(reduced_readings(responses, wh.grain, mode), "aq_measurements_decoded")
+    wh.quarantine(rejects_of(reduced))
+    batch = reduced.filter(F.col("_accepted")).select(F.col("requested_id").alias("location_id"), "date", *MEASURES)
+    return wh.load(batch, MEASUREMENTS_TABLE, mode)
+
+
+def reduced_stations(responses: DataFrame, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
+    """Decoded and reduced station details: rejects plus one row per payload id
+    (per request for ``append``, which does not require a payload id)."""
+    decoded = decoded_stations(responses, require_id=(mode != "append"))
+    keys = ["request_id"] if mode == "append" else ["location_id"]
+    values = [*LOCATIONS.fieldNames(), *(["body"] if keep_poll else [])]
+    return reduce_decoded(decoded, keys, values)
 
 
 def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert") -> DataFrame:
@@ -92,17 +131,10 @@ def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert")
     the greater body); ``append`` adds one row per accepted request and does not
     require a payload id. Returns the published table.
     """
-    decoded = decoded_stations(responses, require_id=(mode != "append")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.quarantine(_rejects(decoded))
-        accepted = decoded.filter(F.col("reason").isNull())
-        if mode == "append":
-            batch = dedupe_responses(accepted.select("request_id", *LOCATIONS.fieldNames())).drop("request_id")
-        else:
-            batch = latest_station_rows(accepted)
-        return wh.load(batch, LOCATIONS_TABLE, mode)
-    finally:
-        decoded.unpersist()
+    reduced = wh.scratch(reduced_stations(responses, mode), "locations_decoded")
+    wh.quarantine(rejects_of(reduced))
+    batch = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames())
+    return wh.load(batch, LOCATIONS_TABLE, mode)
 
 
 # -- jobs over a root folder of landed and stored tables -------------------------

@@ -151,6 +151,16 @@ class Warehouse:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
 
+    def scratch(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result of this run under ``_work/`` and read it back.
+
+        Materializing in the shared warehouse cuts the lineage: every consumer
+        reads the files, and a lost executor does not recompute the upstream.
+        """
+        path = f"{self.root}/_work/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def create_empty(self, name: str) -> None:
         spec = self.spec(name)
         self.write(self.spark.createDataFrame([], spec.schema), name, "overwrite")

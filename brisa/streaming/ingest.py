@@ -1,8 +1,8 @@
 """Structured Streaming loads: landed responses folded into the warehouse as they arrive.
 
-Each micro-batch (``foreachBatch``) decodes its responses once, quarantines
-the rejects, and keeps per key the poll with the latest ``fetched_at`` (ties
-to the greater body). That candidate is compared with the key's current
+Each micro-batch (``foreachBatch``) decodes its responses once and reduces
+them to the rejects plus, per key, the poll with the latest ``fetched_at``
+(ties to the greater body). That candidate is compared with the key's current
 winner in a side table (``<table>_polls``), and only a candidate at least as
 new is upserted. Picking the greatest (fetched_at, body) is commutative, so the
 final tables equal one batch load over everything landed, however the rows
@@ -17,14 +17,12 @@ like the fact table so a batch only reads the days it touches.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brisa.functions.timefmt import stamp
 from brisa.operators.responses import reject_responses
-from brisa.plans.loads import _rejects, decoded_readings, decoded_stations, seeded_warehouse
+from brisa.plans.loads import reduced_readings, reduced_stations, rejects_of, seeded_warehouse
 from brisa.schemas import LOCATIONS, MEASURES, RESPONSES
 from brisa.session import new_run_dir
 from brisa.sinks.warehouse import (
@@ -63,46 +61,30 @@ def _newer_than_current(candidates: DataFrame, current: DataFrame, key: list[str
 
 def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed responses into the readings table at the warehouse's grain."""
-    decoded = decoded_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.quarantine(_rejects(decoded))
-        accepted = decoded.filter(F.col("reason").isNull())
-        best = F.max_by(F.struct(*MEASURES, *POLL), F.struct(*POLL)).alias("_b")
-        candidates = (
-            accepted.withColumn("date", stamp(F.col("fetched_at"), wh.grain))
-            .groupBy("location_id", "date")
-            .agg(best)
-            .select("location_id", "date", *[F.col(f"_b.{c}").alias(c) for c in (*MEASURES, *POLL)])
-        )
-        if not wh.exists(MEASUREMENT_POLLS_TABLE):
-            wh.create_empty(MEASUREMENT_POLLS_TABLE)
-        winners = _newer_than_current(candidates, wh.read(MEASUREMENT_POLLS_TABLE), ["location_id", "date"])
-        wh.upsert(winners, MEASUREMENT_POLLS_TABLE)
-        staged = wh.read(MEASUREMENT_POLLS_TABLE + "_stg")
-        wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE, staged=True)
-    finally:
-        decoded.unpersist()
+    reduced = wh.scratch(reduced_readings(batch, wh.grain, "upsert", keep_poll=True), "stream_readings")
+    wh.quarantine(rejects_of(reduced))
+    candidates = reduced.filter(F.col("_accepted")).select(
+        F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
+    )
+    if not wh.exists(MEASUREMENT_POLLS_TABLE):
+        wh.create_empty(MEASUREMENT_POLLS_TABLE)
+    winners = _newer_than_current(candidates, wh.read(MEASUREMENT_POLLS_TABLE), ["location_id", "date"])
+    wh.upsert(winners, MEASUREMENT_POLLS_TABLE)
+    staged = wh.read(MEASUREMENT_POLLS_TABLE + "_stg")
+    wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE, staged=True)
 
 
 def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed station details into the locations dimension."""
-    decoded = decoded_stations(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.quarantine(_rejects(decoded))
-        accepted = decoded.filter(F.col("reason").isNull() & F.col("location_id").isNotNull())
-        cols = LOCATIONS.fieldNames()
-        best = F.max_by(F.struct(*cols[1:], *POLL), F.struct(*POLL)).alias("_b")
-        candidates = accepted.groupBy("location_id").agg(best).select(
-            "location_id", *[F.col(f"_b.{c}").alias(c) for c in (*cols[1:], *POLL)]
-        )
-        if not wh.exists(LOCATION_POLLS_TABLE):
-            wh.create_empty(LOCATION_POLLS_TABLE)
-        winners = _newer_than_current(candidates, wh.read(LOCATION_POLLS_TABLE), ["location_id"])
-        wh.upsert(winners, LOCATION_POLLS_TABLE)
-        staged = wh.read(LOCATION_POLLS_TABLE + "_stg")
-        wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE, staged=True)
-    finally:
-        decoded.unpersist()
+    reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
+    wh.quarantine(rejects_of(reduced))
+    candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
+    if not wh.exists(LOCATION_POLLS_TABLE):
+        wh.create_empty(LOCATION_POLLS_TABLE)
+    winners = _newer_than_current(candidates, wh.read(LOCATION_POLLS_TABLE), ["location_id"])
+    wh.upsert(winners, LOCATION_POLLS_TABLE)
+    staged = wh.read(LOCATION_POLLS_TABLE + "_stg")
+    wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE, staged=True)
 
 
 def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
