@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from brisa.functions.payload import json_double, json_int, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators.responses import parse_locations
-from brisa.schemas import LOCATIONS
 
 
 def flat_columns() -> list:
@@ -46,15 +45,3 @@ def station_snapshots(responses: DataFrame, require_id: bool = False, check_widt
 def flatten_locations(responses: DataFrame) -> DataFrame:
     """One typed row per accepted station-detail request: a history of station snapshots."""
     return station_snapshots(responses).drop("body").dropDuplicates(["request_id"])
-
-
-def latest_station_rows(flat: DataFrame) -> DataFrame:
-    """Per payload id, the snapshot with the latest ``fetched_at``; a tie goes to the greater body."""
-    cols = LOCATIONS.fieldNames()
-    best = F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "body")).alias("_best")
-    return (
-        flat.filter(F.col("location_id").isNotNull())
-        .groupBy("location_id")
-        .agg(best)
-        .select("location_id", *[F.col(f"_best.{c}").alias(c) for c in cols[1:]])
-    )

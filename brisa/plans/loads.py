@@ -84,10 +84,6 @@ def rejects_of(reduced: DataFrame) -> DataFrame:
     )
 
 
-def _rejects(decoded: DataFrame) -> DataFrame:
-    return rejects_of(reduce_decoded(decoded, ["request_id"], []))
-
-
 # -- loads into a warehouse ----------------------------------------------------
 def reduced_readings(responses: DataFrame, grain: str, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
     """Decoded and reduced ``latest`` responses: rejects plus one row per load key.

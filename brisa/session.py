@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock arithmetic and adaptive execution,
 # which coalesces small shuffle partitions and splits skewed join partitions.
@@ -47,11 +47,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and return a DataFrame reading it back."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
