@@ -275,3 +275,35 @@ def reconcile_measurements(spark: SparkSession, root: str, start: dt.date = RECO
         .otherwise(F.lit("differ"))
     )
     return joined.select("location_id", "date", status.alias("status"))
+
+
+def station_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry entry: the last fetch of each endpoint with its status, and the last accepted reading.
+
+    A last fetch is the one with the latest ``fetched_at`` (ties to the greater
+    request id); stations never fetched or never accepted show nulls.
+    """
+    landed = read_table(spark, root, "responses").select("request_id", "location_id", "endpoint", "fetched_at", "status")
+
+    def last_of(endpoint: str):
+        order = F.when(F.col("endpoint") == endpoint, F.struct("fetched_at", "request_id"))
+        return F.max_by(F.struct("fetched_at", "status"), order)
+
+    fetches = landed.groupBy("location_id").agg(last_of("latest").alias("_l"), last_of("locations").alias("_s"))
+    readings = rd.pivot_readings(read_table(spark, root, "responses")).groupBy("location_id").agg(
+        F.max("fetched_at").alias("last_accepted_reading")
+    )
+    stations = read_table(spark, root, "stations")
+    return (
+        stations.join(fetches, "location_id", "left")
+        .join(readings, "location_id", "left")
+        .select(
+            "label",
+            "location_id",
+            F.col("_l.fetched_at").alias("last_latest_fetch"),
+            F.col("_l.status").alias("last_latest_status"),
+            F.col("_s.fetched_at").alias("last_locations_fetch"),
+            F.col("_s.status").alias("last_locations_status"),
+            "last_accepted_reading",
+        )
+    )

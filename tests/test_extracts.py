@@ -269,3 +269,60 @@ def test_hourly_report_and_runs(spark, root, responses):
                             "PM10": m["pm10"], "PM25": m["pm25"], "PM1": m["pm1"]})
     g, cols = got(pipeline.run_etl_restart(spark, root))
     assert g == bag(restart, cols)
+
+
+def _current_station_rows(root):
+    import pyarrow.parquet as pq
+
+    best = {}
+    for r in pq.read_table(table_path(root, "locations")).to_pylist():
+        if r["location_id"] is None:
+            continue
+        rank = tuple((v is not None, v) for v in (r["last_updated"], r["name"], r["country"], r["city"],
+                                                  r["sensor_type"], r["longitude"], r["latitude"]))
+        if r["location_id"] not in best or rank > best[r["location_id"]][0]:
+            best[r["location_id"]] = (rank, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_hourly_country_stats(spark, root, responses):
+    names = dict(pd.read_parquet(table_path(root, "countries"))[["code", "country_name"]].values)
+    stations = _current_station_rows(root)
+    groups = defaultdict(list)
+    for (loc, hour), m in brute.latest_per_key(brute.latest_rows(responses), grain="hour").items():
+        if loc in stations:
+            code = stations[loc]["country"]
+            groups[(hour, names.get(code, code))].append((loc, m["pm25"]))
+    want = []
+    for (hour, country), rows in groups.items():
+        kept = [v for _, v in rows if v is not None and v >= 0]
+        want.append({"hour": hour, "country": country, "stations": len({l for l, _ in rows}), "readings": len(kept),
+                     "pm25_avg": sum(kept) / len(kept) if kept else None, "pm25_min": min(kept, default=None),
+                     "pm25_max": max(kept, default=None)})
+    g, cols = got(report.hourly_country_stats(spark, root))
+    assert g == bag(want, cols)
+
+
+def test_station_status(spark, root, responses):
+    stations = pd.read_parquet(table_path(root, "stations"))
+    last = {}
+    for r in responses.itertuples():
+        key = (r.location_id, r.endpoint)
+        rank = (r.fetched_at.to_pydatetime(), r.request_id)
+        if key not in last or rank > last[key][0]:
+            status = None if pd.isna(r.status) else int(r.status)
+            last[key] = (rank, status)
+    accepted = defaultdict(lambda: None)
+    for r in brute.latest_rows(responses):
+        if accepted[r["location_id"]] is None or r["fetched_at"] > accepted[r["location_id"]]:
+            accepted[r["location_id"]] = r["fetched_at"]
+    want = []
+    for s in stations.itertuples():
+        lat, loc = last.get((s.location_id, "latest")), last.get((s.location_id, "locations"))
+        want.append({"label": s.label, "location_id": s.location_id,
+                     "last_latest_fetch": lat[0][0] if lat else None, "last_latest_status": lat[1] if lat else None,
+                     "last_locations_fetch": loc[0][0] if loc else None,
+                     "last_locations_status": loc[1] if loc else None,
+                     "last_accepted_reading": accepted[s.location_id]})
+    g, cols = got(monitoring.station_status(spark, root))
+    assert g == bag(want, cols)
