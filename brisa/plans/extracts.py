@@ -60,13 +60,19 @@ def pivot_readings(spark: SparkSession, root: str) -> DataFrame:
 def pivot_readings_dynamic(spark: SparkSession, root: str) -> DataFrame:
     """Accepted polls pivoted to one column per parameter seen (normalized names, sorted).
 
-    Keys are ``request_id, location_id, fetched_at``; a parameter never seen in
-    the 13 stored measures becomes a column of its own.
+    Keys are ``request_id, location_id, fetched_at``; a parameter outside the 13
+    stored measures becomes a column of its own. One small aggregation finds the
+    parameter names; the pivot itself is a per-row array expression, as for the
+    13 measures, so it needs no shuffle. Names that would overwrite a key
+    column are left out.
     """
-    long = rd.explode_readings(_responses(spark, root))
-    accepted = rd.accepted_readings(_responses(spark, root)).select("request_id")
-    long = long.join(accepted, "request_id", "left_semi")
-    return rd.pivot_long(long, ["request_id", "location_id", "fetched_at"])
+    keys = ["request_id", "location_id", "fetched_at"]
+    accepted = keep_rows(rs.parse_latest(_responses(spark, root).filter(F.col("status") == 200)),
+                         F.col("reason").isNull())
+    normalized = accepted.select(*keys, rd.normalized_readings(F.col("first.measurements")).alias("_r"))
+    names = normalized.select(F.explode("_r.parameter").alias("p")).distinct()
+    found = sorted(r.p for r in names.collect() if r.p and r.p not in keys)
+    return normalized.select(*keys, *rd.measure_columns(F.col("_r"), found)).dropDuplicates(["request_id"])
 
 
 def preview_extract(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -326,3 +326,21 @@ def test_station_status(spark, root, responses):
                      "last_accepted_reading": accepted[s.location_id]})
     g, cols = got(monitoring.station_status(spark, root))
     assert g == bag(want, cols)
+
+
+def test_pivot_readings_dynamic(spark, root, responses):
+    rows = brute.latest_rows(responses)
+    names = set()
+    for r in rows:
+        for it in brute._results(brute.json.loads(r["body"]))[0]["measurements"]:
+            names.add(it["parameter"].strip().lower())
+    df = extracts.pivot_readings_dynamic(spark, root)
+    assert df.columns == ["request_id", "location_id", "fetched_at", *sorted(names)]
+    want = []
+    for r in rows:
+        vals = {n: None for n in names}
+        for it in brute._results(brute.json.loads(r["body"]))[0]["measurements"]:
+            vals[it["parameter"].strip().lower()] = brute._value(it.get("value"))[0]
+        want.append({**r, **vals})
+    g, cols = got(df)
+    assert g == bag(want, cols)
