@@ -106,7 +106,7 @@ def ingest_measurements(wh: Warehouse, responses: DataFrame, mode: str = "upsert
     quarantine and the load read it. Returns the published table.
     """
     reduced = wh.scratch(reduced_readings(responses, wh.grain, mode), "aq_measurements_decoded")
-    wh.quarantine(rejects_of(reduced))
+    wh.quarantine(rejects_of(reduced), staged=True)
     batch = reduced.filter(F.col("_accepted")).select(F.col("requested_id").alias("location_id"), "date", *MEASURES)
     return wh.load(batch, MEASUREMENTS_TABLE, mode)
 
@@ -128,7 +128,7 @@ def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert")
     require a payload id. Returns the published table.
     """
     reduced = wh.scratch(reduced_stations(responses, mode), "locations_decoded")
-    wh.quarantine(rejects_of(reduced))
+    wh.quarantine(rejects_of(reduced), staged=True)
     batch = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames())
     return wh.load(batch, LOCATIONS_TABLE, mode)
 

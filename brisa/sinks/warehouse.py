@@ -231,15 +231,18 @@ class Warehouse:
         self.write(self.read(work), name, "overwrite")
         return self.read(name)
 
-    def quarantine(self, rejects: DataFrame) -> None:
+    def quarantine(self, rejects: DataFrame, staged: bool = False) -> None:
         """Append rejected requests the rejects table does not hold yet.
 
         The table is partitioned by fetch day, so the check for requests already
         quarantined reads only the days of this batch; a rerun adds nothing.
+        ``staged`` says the rows already come from a written table.
         """
-        staging = REJECTS_TABLE + STAGING_SUFFIX
-        self.write(rejects, staging, "overwrite")
-        staged = self.read(staging)
+        if not staged:
+            staging = REJECTS_TABLE + STAGING_SUFFIX
+            self.write(rejects, staging, "overwrite")
+            rejects = self.read(staging)
+        staged = rejects
         if not self.exists(REJECTS_TABLE):
             self.write(staged, REJECTS_TABLE, "overwrite")
             return

@@ -62,7 +62,7 @@ def _newer_than_current(candidates: DataFrame, current: DataFrame, key: list[str
 def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed responses into the readings table at the warehouse's grain."""
     reduced = wh.scratch(reduced_readings(batch, wh.grain, "upsert", keep_poll=True), "stream_readings")
-    wh.quarantine(rejects_of(reduced))
+    wh.quarantine(rejects_of(reduced), staged=True)
     candidates = reduced.filter(F.col("_accepted")).select(
         F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
     )
@@ -77,7 +77,7 @@ def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
 def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed station details into the locations dimension."""
     reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
-    wh.quarantine(rejects_of(reduced))
+    wh.quarantine(rejects_of(reduced), staged=True)
     candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
     if not wh.exists(LOCATION_POLLS_TABLE):
         wh.create_empty(LOCATION_POLLS_TABLE)

@@ -30,7 +30,7 @@ def land_in_order(src_root, landing, parts):
     return files
 
 
-@pytest.mark.parametrize("kind", ["readings", "locations"])
+@pytest.mark.parametrize("kind", ["readings", "locations", "rejects"])
 def test_stream_resumes_and_equals_batch_load(spark, odd, tmp_path, kind):
     staging = tmp_path / "all"
     staging.mkdir()
@@ -39,7 +39,7 @@ def test_stream_resumes_and_equals_batch_load(spark, odd, tmp_path, kind):
     landing.mkdir()
 
     streamed = Warehouse(spark, str(tmp_path / "streamed"))
-    stored = "aq_measurements" if kind == "readings" else "locations"
+    stored = {"readings": "aq_measurements", "locations": "locations", "rejects": "locations"}[kind]
     streamed.adopt(stored, read_table(spark, odd, stored))
     checkpoint = str(tmp_path / "checkpoint")
 
@@ -53,6 +53,11 @@ def test_stream_resumes_and_equals_batch_load(spark, odd, tmp_path, kind):
     batch = Warehouse(spark, str(tmp_path / "batch"))
     batch.adopt(stored, read_table(spark, odd, stored))
     responses = read_table(spark, odd, "responses")
+    if kind == "rejects":
+        from brisa.operators.responses import reject_responses
+
+        assert bag(streamed.read("rejects")) == bag(reject_responses(responses))
+        return
     if kind == "readings":
         want = ingest_measurements(batch, responses, "upsert")
     else:
