@@ -51,9 +51,11 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _newer_than_current(candidates: DataFrame, current: DataFrame, key: list[str]) -> DataFrame:
+def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: list[str]) -> DataFrame:
     """Candidates at least as new as the key's current winner (or for keys without one)."""
-    cur = current.select(*key, F.struct(*POLL).alias("_current"))
+    if not wh.exists(polls):
+        return candidates
+    cur = wh.read(polls).select(*key, F.struct(*POLL).alias("_current"))
     joined = candidates.join(cur, key, "left")
     keep = F.col("_current").isNull() | (F.struct(*POLL) >= F.col("_current"))
     return joined.filter(keep).drop("_current")
@@ -66,9 +68,7 @@ def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     candidates = reduced.filter(F.col("_accepted")).select(
         F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
     )
-    if not wh.exists(MEASUREMENT_POLLS_TABLE):
-        wh.create_empty(MEASUREMENT_POLLS_TABLE)
-    winners = _newer_than_current(candidates, wh.read(MEASUREMENT_POLLS_TABLE), ["location_id", "date"])
+    winners = _newer_than_current(wh, candidates, MEASUREMENT_POLLS_TABLE, ["location_id", "date"])
     wh.upsert(winners, MEASUREMENT_POLLS_TABLE)
     staged = wh.read(MEASUREMENT_POLLS_TABLE + "_stg")
     wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE, staged=True)
@@ -79,9 +79,7 @@ def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
     reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
     wh.quarantine(rejects_of(reduced), staged=True)
     candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
-    if not wh.exists(LOCATION_POLLS_TABLE):
-        wh.create_empty(LOCATION_POLLS_TABLE)
-    winners = _newer_than_current(candidates, wh.read(LOCATION_POLLS_TABLE), ["location_id"])
+    winners = _newer_than_current(wh, candidates, LOCATION_POLLS_TABLE, ["location_id"])
     wh.upsert(winners, LOCATION_POLLS_TABLE)
     staged = wh.read(LOCATION_POLLS_TABLE + "_stg")
     wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE, staged=True)
