@@ -58,6 +58,11 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
     )
 
 
+def parse_payloads(df: DataFrame, element_ddl: str, body: str = "body") -> DataFrame:
+    """Decode landed bodies against a minimal schema of their first result (see ``with_first_result``)."""
+    return with_first_result(df, element_ddl, body)
+
+
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """``df.filter(condition)`` for conditions over decoded payload columns.
 
