@@ -43,10 +43,12 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
         .when(corrupt, variant.isNotNull())
         .otherwise(F.lit(True))
     )
-    n_results = F.coalesce(
-        F.when(corrupt, F.size(results_variant)).otherwise(F.size(F.col(f"{decoded}.results"))),
-        F.lit(0),
-    )
+    results = F.col(f"{decoded}.results")
+
+    def length(arr: Column) -> Column:
+        return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+    n_results = F.when(corrupt, length(results_variant)).otherwise(length(results))
     first = F.when(corrupt, F.try_variant_get(variant, "$.results[0]", element_ddl)).otherwise(
         F.get(F.col(f"{decoded}.results"), 0)
     )

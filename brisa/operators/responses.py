@@ -55,7 +55,8 @@ def first_result(responses: DataFrame, element_ddl: str = LATEST_ELEMENT) -> Dat
 
 def with_measurements(decoded: DataFrame) -> DataFrame:
     """Rows of ``first_result`` whose first element has a non-empty ``measurements`` list."""
-    return keep_rows(decoded, F.coalesce(F.size(F.col("first.measurements")), F.lit(0)) > 0)
+    readings = F.col("first.measurements")
+    return keep_rows(decoded, readings.isNotNull() & (F.size(readings) > 0))
 
 
 def _ok_body(responses: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def latest_reason(prefix: str = "") -> Column:
         F.when(_http_failed(), F.lit(HTTP_ERROR))
         .when(~F.col(prefix + "json_ok"), F.lit(BAD_JSON))
         .when(F.col(prefix + "n_results") == 0, F.lit(NO_RESULTS))
-        .when(F.coalesce(F.size(readings), F.lit(0)) == 0, F.lit(NO_MEASUREMENTS))
+        .when(readings.isNull() | (F.size(readings) == 0), F.lit(NO_MEASUREMENTS))
         .when(
             ~F.forall(readings, lambda x: x["parameter"].isNotNull() & ~is_bad_value(x["value"])),
             F.lit(BAD_READING),
