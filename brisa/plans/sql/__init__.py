@@ -1,4 +1,4 @@
-"""Reference SQL: plain DuckDB-dialect statements of what some jobs return.
+"""Expected-result SQL: plain DuckDB-dialect statements of what some jobs return.
 
 Each file is named after the job it states and reads the tables by their own
 names (``responses``, ``locations``, ``aq_measurements``, ``stations``,
@@ -12,10 +12,10 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of job ``name``."""
+    """The expected-result SQL text of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
