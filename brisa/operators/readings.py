@@ -84,9 +84,11 @@ def explode_readings(responses: DataFrame) -> DataFrame:
     ``pos``, ``parameter`` as given, ``value`` as a number or null.
     """
     parsed = parse_latest(responses.filter(F.col("status") == 200))
-    usable = keep_rows(parsed, F.col("json_ok") & (F.col("n_results") > 0)).dropDuplicates(["request_id"])
-    exploded = usable.select(
-        "request_id", "location_id", "fetched_at", F.posexplode("first.measurements").alias("pos", "_m")
+    usable = keep_rows(parsed, F.col("json_ok") & (F.col("n_results") > 0)).select(
+        "request_id", "location_id", "fetched_at", F.col("first.measurements").alias("_list")
+    )
+    exploded = usable.dropDuplicates(["request_id"]).select(
+        "request_id", "location_id", "fetched_at", F.posexplode("_list").alias("pos", "_m")
     )
     return exploded.select(
         "request_id",
