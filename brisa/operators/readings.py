@@ -52,8 +52,9 @@ def pivot_readings(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns: ``request_id``, the requested ``location_id``, ``fetched_at``, any
     extra ``keep`` columns, then the 13 measures.
     """
-    accepted = keep_rows(parse_latest(responses.filter(F.col("status") == 200)), F.col("reason").isNull())
     base = ["request_id", "location_id", "fetched_at", *keep]
+    parsed = parse_latest(responses.filter(F.col("status") == 200)).select(*base, "first", "reason")
+    accepted = keep_rows(parsed, F.col("reason").isNull())
     normalized = accepted.select(*base, normalized_readings(F.col("first.measurements")).alias("_r"))
     return normalized.select(*base, *measure_columns(F.col("_r")))
 
