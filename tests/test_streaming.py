@@ -88,3 +88,22 @@ def test_late_landing_never_replaces_newer_poll(spark, tmp_path):
     start_ingest(spark, str(landing / "*"), wh, ck).awaitTermination()
     got = wh.read("aq_measurements").select("location_id", "date", "pm25").collect()
     assert [tuple(r) for r in got] == [(7, dt.date(2024, 3, 2), 30.0)]
+
+
+def test_hourly_stream_resumes_and_equals_batch_load(spark, odd, tmp_path):
+    staging = tmp_path / "all"
+    staging.mkdir()
+    files = land_in_order(odd, staging, 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    streamed = Warehouse(spark, str(tmp_path / "streamed"), grain="hour")
+    checkpoint = str(tmp_path / "checkpoint")
+    for f in files[:2]:
+        f.rename(landing / f.name)
+    start_ingest(spark, str(landing), streamed, checkpoint, max_files_per_trigger=1).awaitTermination()
+    for f in files[2:]:
+        f.rename(landing / f.name)
+    start_ingest(spark, str(landing), streamed, checkpoint, max_files_per_trigger=1).awaitTermination()
+    batch = Warehouse(spark, str(tmp_path / "batch"), grain="hour")
+    want = ingest_measurements(batch, read_table(spark, odd, "responses"), "replace")
+    assert bag(streamed.read("aq_measurements")) == bag(want)
