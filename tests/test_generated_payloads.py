@@ -71,3 +71,22 @@ def test_pivot_agrees(generated):
     for r in accepted:
         want = brute.pivot(r[5])
         assert {m: got[r[0]][m] for m in brute.MEASURES} == want, r[5]
+
+
+def test_iso_timestamps_agree(spark):
+    from pyspark.sql import functions as F
+
+    from brisa.functions.timefmt import parse_utc
+
+    # Made-up update times: ISO-8601 with and without offsets, and other text.
+    rng = random.Random(7)
+    texts = []
+    for _ in range(400):
+        base = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rng.randint(0, 600_000), microseconds=rng.choice([0, 500_000]))
+        stamp = base.strftime("%Y-%m-%dT%H:%M:%S") + (".5" if base.microsecond else "")
+        zone = rng.choice(["", "Z", "+00:00", "-03:00", "+05:30", "-0500", "+14:00"])
+        texts.append(rng.choice([stamp + zone, stamp.replace("T", " ") + zone, base.strftime("%d/%m/%Y %H:%M"),
+                                 "unknown", stamp[:16] + zone, "2024-02-30T10:00:00Z"]))
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_utc(F.col("t")).alias("u"))
+    got = {r.t: r.u for r in df.collect()}
+    assert got == {t: brute.parse_utc(t) for t in texts}
