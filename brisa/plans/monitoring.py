@@ -86,10 +86,11 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     time among earlier landings; only responses overtaken that way are late,
     and their overtakers were fetched between the two times. Those fetch hours
     are then summarized once per (station, endpoint, hour): the count, the
-    landing-time range and the sorted landing times. An hour landed wholly
-    before the late response counts in full, one landed wholly after counts
-    nothing, and only the remaining hours are searched, so the work grows with
-    the hours a delay spans, not with how often the station is polled.
+    landing-time range. An hour landed wholly before the late response counts
+    in full, one landed wholly after counts nothing; only the remaining hours
+    (the response's own and those whose landings straddle it) are searched in
+    that hour's sorted polls. The work grows with the hours a delay spans, not
+    with how often the station is polled.
     """
     req = _requests(spark, root, "location_id", "endpoint", "fetched_at", "landed_at")
     group = ["location_id", "endpoint"]
@@ -104,31 +105,40 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     )
     late = keep_rows(scanned, F.col("_newest_before") > F.col("fetched_at")).drop("_landed_us")
 
-    hours = req.withColumn("_hour", stamp(F.col("fetched_at"), "hour")).groupBy(*group, "_hour").agg(
+    by_hour = req.withColumn("_hour", stamp(F.col("fetched_at"), "hour"))
+    summary = by_hour.groupBy(*group, "_hour").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("landed_at").alias("_first_landed"),
         F.max("landed_at").alias("_last_landed"),
-        F.array_sort(F.collect_list(F.struct("landed_at", "fetched_at"))).alias("_polls"),
     )
     span = F.sequence(stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour"), F.expr("INTERVAL 1 HOUR"))
-    probes = late.select(*group, "request_id", "fetched_at", "landed_at", F.explode(span).alias("_hour"))
-    joined = probes.join(hours, [*group, "_hour"])
+    probe_cols = ["request_id", *group, "fetched_at", "landed_at"]
+    probes = late.select(*probe_cols, F.explode(span).alias("_hour")).join(summary, [*group, "_hour"])
     own_hour = F.col("_hour") == stamp(F.col("fetched_at"), "hour")
-    searched = F.size(
-        F.filter(
-            "_polls",
-            lambda p: (p["landed_at"] < F.col("landed_at")) & (p["fetched_at"] > F.col("fetched_at")),
-        )
+    whole = ~own_hour & (F.col("_last_landed") < F.col("landed_at"))
+    none = ~own_hour & (F.col("_first_landed") >= F.col("landed_at"))
+    settled = probes.filter(whole | none).select(
+        *probe_cols, F.when(whole, F.col("_n")).otherwise(F.lit(0)).alias("_count")
+    )
+    # Only hours whose landings straddle the response's landing need their polls.
+    polls = by_hour.groupBy(*group, "_hour").agg(
+        F.array_sort(F.collect_list(F.struct("landed_at", "fetched_at"))).alias("_polls")
     )
-    counted = (
-        F.when(own_hour, searched)
-        .when(F.col("_last_landed") < F.col("landed_at"), F.col("_n"))
-        .when(F.col("_first_landed") >= F.col("landed_at"), F.lit(0))
-        .otherwise(searched)
+    searched = probes.filter(~(whole | none)).select(*probe_cols, "_hour").join(
+        polls, [*group, "_hour"]
+    ).select(
+        *probe_cols,
+        F.size(
+            F.filter(
+                "_polls",
+                lambda p: (p["landed_at"] < F.col("landed_at")) & (p["fetched_at"] > F.col("fetched_at")),
+            )
+        ).cast("bigint").alias("_count"),
     )
+    counted = settled.unionByName(searched)
     return (
-        joined.groupBy("request_id", *group, "fetched_at", "landed_at")
-        .agg(F.sum(counted).cast("bigint").alias("overtaken"))
+        counted.groupBy(*probe_cols)
+        .agg(F.sum("_count").cast("bigint").alias("overtaken"))
         .select("request_id", "location_id", "endpoint", "fetched_at", "landed_at", "overtaken")
     )
 
