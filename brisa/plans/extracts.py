@@ -183,3 +183,31 @@ def sentinel_readings(spark: SparkSession, root: str) -> DataFrame:
     return neg.groupBy("location_id", "parameter").agg(
         F.count(F.lit(1)).alias("entries"), F.min("value").alias("min_value")
     )
+
+
+def reject_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of fetch, endpoint and reject reason: how many requests, and one example.
+
+    The example is the rejected request with the smallest id, with its status,
+    error and whole body, so a new kind of dirt can be inspected without
+    scanning the landing table.
+    """
+    landed = _responses(spark, root)
+    rejects = rs.reject_responses(landed)
+    raw = rs.dedupe_responses(landed.select("request_id", "status", "error", "body"))
+    detailed = rejects.join(raw, "request_id")
+    example = F.min_by(F.struct("request_id", "status", "error", "body"), F.col("request_id"))
+    return (
+        detailed.groupBy(F.to_date("fetched_at").alias("date"), "endpoint", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected"), example.alias("_e"))
+        .select(
+            "date",
+            "endpoint",
+            "reason",
+            "rejected",
+            F.col("_e.request_id").alias("example_request_id"),
+            F.col("_e.status").alias("example_status"),
+            F.col("_e.error").alias("example_error"),
+            F.col("_e.body").alias("example_body"),
+        )
+    )

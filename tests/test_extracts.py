@@ -344,3 +344,21 @@ def test_pivot_readings_dynamic(spark, root, responses):
         want.append({**r, **vals})
     g, cols = got(df)
     assert g == bag(want, cols)
+
+
+def test_reject_examples(spark, root, responses):
+    reasons = brute.rejects(responses)
+    firsts = brute.unique_requests(responses).set_index("request_id")
+    groups = defaultdict(list)
+    for rid, reason in reasons.items():
+        row = firsts.loc[rid]
+        groups[(row.fetched_at.date(), row.endpoint, reason)].append(rid)
+    want = []
+    for (day, endpoint, reason), ids in groups.items():
+        ex = firsts.loc[min(ids)]
+        want.append({"date": day, "endpoint": endpoint, "reason": reason, "rejected": len(ids),
+                     "example_request_id": min(ids),
+                     "example_status": None if pd.isna(ex.status) else int(ex.status),
+                     "example_error": ex.error, "example_body": ex.body})
+    g, cols = got(extracts.reject_examples(spark, root))
+    assert g == bag(want, cols)
