@@ -105,6 +105,27 @@ class Warehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return bool(path.getFileSystem(conf).exists(path))
 
+    def partition_values(self, name: str) -> list:
+        """The day partitions table ``name`` holds, read from its folder names (no Spark job).
+
+        ``None`` stands for the partition of rows without a day.
+        """
+        import datetime as dt
+
+        spec = self.spec(name)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(conf)
+        prefix = spec.partition_by + "="
+        values = []
+        for status in fs.listStatus(path):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith(prefix):
+                raw = part[len(prefix):]
+                values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(raw))
+        return values
+
     # -- reading and writing -------------------------------------------------
     def read(self, name: str, days: Sequence | None = None) -> DataFrame:
         """The table's rows with its declared columns (a derived partition column is dropped).
@@ -270,6 +291,7 @@ class Warehouse:
         key = list(key or spec.key)
         if not key:
             raise ValueError("an upsert needs at least one key column")
+        was_staged = staged
         staged = batch if staged else self.stage(batch, name)
         if not self.exists(name):
             # Nothing stored yet: the staged batch is the whole table.
@@ -277,9 +299,12 @@ class Warehouse:
             return
         work = name + WORK_SUFFIX
         if spec.partition_by:
-            day_col = spec.day_of or spec.partition_by
-            # The touched days are few (bounded by the calendar, not the data).
-            days = [r[0] for r in staged.select(stamp(F.col(day_col), "day")).distinct().collect()]
+            if was_staged:
+                day_col = spec.day_of or spec.partition_by
+                # The touched days are few (bounded by the calendar, not the data).
+                days = [r[0] for r in staged.select(stamp(F.col(day_col), "day")).distinct().collect()]
+            else:
+                days = self.partition_values(name + STAGING_SUFFIX)
             if not days:
                 return
             merged = merge_rows(self.read(name, days=days), staged, key)
