@@ -38,10 +38,12 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
     corrupt = F.col(f"{decoded}._corrupt").isNotNull()
     variant = F.try_parse_json(F.col(body))
     results_variant = F.try_variant_get(variant, "$.results", "array<variant>")
+    # The reader stops after the first value; a JSON object text also ends there.
+    ends_as_object = F.expr(f"trim(TRAILING ' \\t\\n\\r' FROM `{body}`)").endswith(F.lit("}"))
     json_ok = (
         F.when(F.col(body).isNull() | F.col(decoded).isNull(), F.lit(False))
         .when(corrupt, variant.isNotNull())
-        .otherwise(F.lit(True))
+        .otherwise(ends_as_object)
     )
     results = F.col(f"{decoded}.results")
 
