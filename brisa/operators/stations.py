@@ -10,9 +10,9 @@ from brisa.functions.timefmt import parse_utc
 from brisa.operators.responses import parse_locations
 
 
-def flat_columns() -> list:
-    """The dimension's eight columns read from the decoded first result ``first``."""
-    first = F.col("first")
+def flat_columns(first_col: str = "first") -> list:
+    """The dimension's eight columns read from the decoded first result ``first_col``."""
+    first = F.col(first_col)
     return [
         json_int(first["id"]).alias("location_id"),
         first["name"].alias("name"),

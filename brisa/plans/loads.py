@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from brisa.functions.timefmt import stamp
 from brisa.operators.readings import measure_columns, normalized_readings
-from brisa.operators.responses import REJECT_COLUMNS, dedupe_responses, parse_latest, parse_locations
+from brisa.functions.payload import LATEST_ELEMENT, LOCATIONS_ELEMENT, with_first_result
+from brisa.operators.responses import (
+    LATEST,
+    LOCATIONS as LOCATIONS_ENDPOINT,
+    REJECT_COLUMNS,
+    dedupe_responses,
+    latest_reason,
+    locations_reason,
+    parse_latest,
+    parse_locations,
+)
 from brisa.operators.stations import flat_columns
 from brisa.schemas import LOCATIONS, MEASURES
 from brisa.session import new_run_dir
@@ -133,6 +143,63 @@ def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert")
     return wh.load(batch, LOCATIONS_TABLE, mode)
 
 
+def reduced_landing(responses: DataFrame, grain: str, mode: str = "upsert") -> DataFrame:
+    """Both endpoints decoded and reduced in one pass over the landing table.
+
+    Each body is parsed with its endpoint's schema (the other parse sees a
+    null). One aggregation leaves the rejected requests, one row per station
+    and grain for the readings, and one row per payload id for the station
+    details (per request for ``append``). The landing, whose bodies dominate
+    its size, is read once for both loads.
+    """
+    ok = F.col("status") == 200
+    is_latest = F.col("endpoint") == LATEST
+    is_station = F.col("endpoint") == LOCATIONS_ENDPOINT
+    both = responses.withColumn("_lb", F.when(ok & is_latest, F.col("body"))).withColumn(
+        "_sb", F.when(ok & is_station, F.col("body"))
+    )
+    both = with_first_result(both, LATEST_ELEMENT, "_lb", prefix="l_")
+    both = with_first_result(both, LOCATIONS_ELEMENT, "_sb", prefix="s_")
+    reason = F.when(is_latest, latest_reason("l_")).when(is_station, locations_reason("s_", mode != "append"))
+    accepted = reason.isNull()
+    stations = [c.alias("st_" + name) for c, name in zip(flat_columns("s_first"), LOCATIONS.fieldNames())]
+    decoded = both.select(
+        *REJECT_COLUMNS[:-1],
+        reason.alias("reason"),
+        F.col("location_id").alias("requested_id"),
+        F.when(accepted, F.col("body")).alias("body"),
+        stamp(F.col("fetched_at"), grain).alias("date"),
+        F.when(accepted & is_latest, normalized_readings(F.col("l_first.measurements"))).alias("_r"),
+        *stations,
+    )
+    decoded = decoded.select(
+        *[c for c in decoded.columns if c != "_r"], *measure_columns(F.col("_r"))
+    )
+    if mode == "append":
+        key1, key2 = F.col("request_id"), F.lit(None)
+    else:
+        key1 = F.when(F.col("endpoint") == LATEST, F.col("requested_id")).otherwise(F.col("st_location_id"))
+        key2 = F.when(F.col("endpoint") == LATEST, F.col("date"))
+    keyed = decoded.withColumn("_k1", key1).withColumn("_k2", key2)
+    values = ["date", *MEASURES, *["st_" + n for n in LOCATIONS.fieldNames()]]
+    # Group by endpoint too, so a station's readings and details never share a key.
+    return reduce_decoded(keyed.withColumn("_ep", F.col("endpoint")), ["_ep", "_k1", "_k2"], values)
+
+
+def readings_batch(reduced: DataFrame) -> DataFrame:
+    """The readings rows of a reduced landing."""
+    return reduced.filter(F.col("_accepted") & (F.col("endpoint") == LATEST)).select(
+        F.col("requested_id").alias("location_id"), "date", *MEASURES
+    )
+
+
+def stations_batch(reduced: DataFrame) -> DataFrame:
+    """The station rows of a reduced landing."""
+    return reduced.filter(F.col("_accepted") & (F.col("endpoint") == LOCATIONS_ENDPOINT)).select(
+        *[F.col("st_" + n).alias(n) for n in LOCATIONS.fieldNames()]
+    )
+
+
 # -- jobs over a root folder of landed and stored tables -------------------------
 def seeded_warehouse(spark: SparkSession, root: str, grain: str = "day",
                      tables: tuple[str, ...] = (LOCATIONS_TABLE, MEASUREMENTS_TABLE)) -> Warehouse:

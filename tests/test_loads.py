@@ -147,3 +147,15 @@ def test_run_etl_reports_on_the_upserted_tables(spark, root):
     m = loads.load_measurements(spark, root)
     want = report.build_daily_report(lo, m, read_table(spark, root, "countries"), "2024-03-20")
     assert spark_bag(got) == spark_bag(want)
+
+
+def test_scheduled_run_quarantines_every_reject(spark, root, tmp_path):
+    from brisa.operators.responses import reject_responses
+    from brisa.plans.pipeline import run_pipeline
+    from brisa.sinks.warehouse import Warehouse
+    from brisa.sources.tables import read_table
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    responses = read_table(spark, root, "responses")
+    run_pipeline(wh, responses, read_table(spark, root, "countries"), "2024-03-20", full_refresh=True).collect()
+    assert spark_bag(wh.read("rejects")) == spark_bag(reject_responses(responses))
