@@ -20,7 +20,7 @@ JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "f
 # Element schemas of the first result, per endpoint. Fields are read as text.
 LATEST_ELEMENT = f"struct<measurements:array<{READING_ITEM}>>"
 LOCATIONS_ELEMENT = (
-    "struct<id:string,name:string,country:string,city:string,sensorType:string,"
+    "struct<id:variant,name:string,country:string,city:string,sensorType:string,"
     "coordinates:struct<latitude:string,longitude:string>,lastUpdated:string>"
 )
 
@@ -80,9 +80,12 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.select(F.explode(F.array_compact(F.array(row))).alias("_kept")).select("_kept.*")
 
 
-def json_int(text: Column) -> Column:
-    """A JSON integer read as text, as BIGINT; null for fractions, text and overflow."""
-    return F.when(text.rlike(r"^-?\d+$"), text.try_cast("bigint"))
+def json_integer(value: Column) -> Column:
+    """A JSON value kept as VARIANT, as BIGINT when it is a JSON integer; else null.
+
+    A quoted number, a fraction, null or an absent key all give null.
+    """
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
 # A number written as text: optional sign, digits with an optional fraction,

@@ -14,7 +14,7 @@ from brisa.functions.payload import (
     LATEST_ELEMENT,
     LOCATIONS_ELEMENT,
     is_bad_value,
-    json_int,
+    json_integer,
     keep_rows,
     with_first_result,
 )
@@ -91,7 +91,7 @@ def locations_reason(prefix: str = "", require_id: bool = True, check_width: boo
         .when(F.col(prefix + "n_results") == 0, F.lit(NO_RESULTS))
     )
     if require_id:
-        reason = reason.when(json_int(F.col(prefix + "first.id")).isNull(), F.lit(NO_ID))
+        reason = reason.when(json_integer(F.col(prefix + "first.id")).isNull(), F.lit(NO_ID))
     if check_width:
         reason = reason.when(too_long(F.col(prefix + "first")), F.lit(TOO_LONG))
     return reason

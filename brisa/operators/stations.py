@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import json_double, json_int, keep_rows
+from brisa.functions.payload import json_double, json_integer, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators.responses import parse_locations
 
@@ -14,7 +14,7 @@ def flat_columns(first_col: str = "first") -> list:
     """The dimension's eight columns read from the decoded first result ``first_col``."""
     first = F.col(first_col)
     return [
-        json_int(first["id"]).alias("location_id"),
+        json_integer(first["id"]).alias("location_id"),
         first["name"].alias("name"),
         first["country"].alias("country"),
         first["city"].alias("city"),

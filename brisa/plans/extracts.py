@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.payload import json_int, keep_rows
+from brisa.functions.payload import json_integer, keep_rows
 from brisa.functions.timefmt import parse_utc
 from brisa.operators import readings as rd
 from brisa.operators.layout import preview
@@ -112,7 +112,7 @@ def payload_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
     parsed = rs.parse_locations(_responses(spark, root).filter(F.col("status") == 200), require_id=False,
                                 check_width=False)
     rows = keep_rows(parsed, F.col("reason").isNull()).select(
-        "request_id", F.col("location_id").alias("requested_id"), json_int(F.col("first.id")).alias("payload_id")
+        "request_id", F.col("location_id").alias("requested_id"), json_integer(F.col("first.id")).alias("payload_id")
     )
     return rows.filter(~F.col("payload_id").eqNullSafe(F.col("requested_id"))).dropDuplicates(["request_id"])
 
