@@ -6,7 +6,6 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from brisa.plans.loads import ingest_locations, ingest_measurements
 from brisa.sinks.warehouse import Warehouse
