@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--warehouse", required=True)
     stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--kind", choices=["readings", "locations", "rejects"], default="readings")
+    stream.add_argument("--kind", choices=["all", "readings", "locations", "rejects"], default="all")
     stream.add_argument("--grain", choices=["day", "hour"], default="day")
     stream.add_argument("--every", default=None, help="trigger interval such as '10 minutes'; once when omitted")
     return p

@@ -143,7 +143,7 @@ def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert")
     return wh.load(batch, LOCATIONS_TABLE, mode)
 
 
-def reduced_landing(responses: DataFrame, grain: str, mode: str = "upsert") -> DataFrame:
+def reduced_landing(responses: DataFrame, grain: str, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
     """Both endpoints decoded and reduced in one pass over the landing table.
 
     Each body is parsed with its endpoint's schema (the other parse sees a
@@ -181,22 +181,22 @@ def reduced_landing(responses: DataFrame, grain: str, mode: str = "upsert") -> D
         key1 = F.when(F.col("endpoint") == LATEST, F.col("requested_id")).otherwise(F.col("st_location_id"))
         key2 = F.when(F.col("endpoint") == LATEST, F.col("date"))
     keyed = decoded.withColumn("_k1", key1).withColumn("_k2", key2)
-    values = ["date", *MEASURES, *["st_" + n for n in LOCATIONS.fieldNames()]]
+    values = ["date", *MEASURES, *["st_" + n for n in LOCATIONS.fieldNames()], *(["body"] if keep_poll else [])]
     # Group by endpoint too, so a station's readings and details never share a key.
     return reduce_decoded(keyed.withColumn("_ep", F.col("endpoint")), ["_ep", "_k1", "_k2"], values)
 
 
-def readings_batch(reduced: DataFrame) -> DataFrame:
-    """The readings rows of a reduced landing."""
+def readings_batch(reduced: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The readings rows of a reduced landing (plus ``extra`` columns such as the poll)."""
     return reduced.filter(F.col("_accepted") & (F.col("endpoint") == LATEST)).select(
-        F.col("requested_id").alias("location_id"), "date", *MEASURES
+        F.col("requested_id").alias("location_id"), "date", *MEASURES, *extra
     )
 
 
-def stations_batch(reduced: DataFrame) -> DataFrame:
-    """The station rows of a reduced landing."""
+def stations_batch(reduced: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The station rows of a reduced landing (plus ``extra`` columns such as the poll)."""
     return reduced.filter(F.col("_accepted") & (F.col("endpoint") == LOCATIONS_ENDPOINT)).select(
-        *[F.col("st_" + n).alias(n) for n in LOCATIONS.fieldNames()]
+        *[F.col("st_" + n).alias(n) for n in LOCATIONS.fieldNames()], *extra
     )
 
 

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brisa.operators.responses import reject_responses
-from brisa.plans.loads import reduced_readings, reduced_stations, rejects_of, seeded_warehouse
+from brisa.plans.loads import (
+    readings_batch,
+    reduced_landing,
+    reduced_readings,
+    reduced_stations,
+    rejects_of,
+    seeded_warehouse,
+    stations_batch,
+)
 from brisa.schemas import LOCATIONS, MEASURES, RESPONSES
 from brisa.session import new_run_dir
 from brisa.sinks.warehouse import (
@@ -61,6 +69,14 @@ def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: l
     return joined.filter(keep).drop("_current")
 
 
+def _fold_winners(wh: Warehouse, candidates: DataFrame, polls: str, table: str, key: list[str]) -> None:
+    """Upsert the candidates at least as new as the current winners, then the table from them."""
+    winners = _newer_than_current(wh, candidates, polls, key)
+    wh.upsert(winners, polls)
+    staged = wh.read(polls + "_stg")
+    wh.upsert(staged.drop(*POLL), table, staged=True)
+
+
 def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed responses into the readings table at the warehouse's grain."""
     reduced = wh.scratch(reduced_readings(batch, wh.grain, "upsert", keep_poll=True), "stream_readings")
@@ -68,10 +84,7 @@ def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     candidates = reduced.filter(F.col("_accepted")).select(
         F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
     )
-    winners = _newer_than_current(wh, candidates, MEASUREMENT_POLLS_TABLE, ["location_id", "date"])
-    wh.upsert(winners, MEASUREMENT_POLLS_TABLE)
-    staged = wh.read(MEASUREMENT_POLLS_TABLE + "_stg")
-    wh.upsert(staged.drop(*POLL), MEASUREMENTS_TABLE, staged=True)
+    _fold_winners(wh, candidates, MEASUREMENT_POLLS_TABLE, MEASUREMENTS_TABLE, ["location_id", "date"])
 
 
 def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
@@ -79,10 +92,16 @@ def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
     reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
     wh.quarantine(rejects_of(reduced), staged=True)
     candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
-    winners = _newer_than_current(wh, candidates, LOCATION_POLLS_TABLE, ["location_id"])
-    wh.upsert(winners, LOCATION_POLLS_TABLE)
-    staged = wh.read(LOCATION_POLLS_TABLE + "_stg")
-    wh.upsert(staged.drop(*POLL), LOCATIONS_TABLE, staged=True)
+    _fold_winners(wh, candidates, LOCATION_POLLS_TABLE, LOCATIONS_TABLE, ["location_id"])
+
+
+def fold_all(wh: Warehouse, batch: DataFrame) -> None:
+    """Fold one micro-batch into both tables, decoding each landed body once."""
+    reduced = wh.scratch(reduced_landing(batch, wh.grain, "upsert", keep_poll=True), "stream_landing")
+    wh.quarantine(rejects_of(reduced), staged=True)
+    _fold_winners(wh, stations_batch(reduced, POLL), LOCATION_POLLS_TABLE, LOCATIONS_TABLE, ["location_id"])
+    _fold_winners(wh, readings_batch(reduced, POLL), MEASUREMENT_POLLS_TABLE, MEASUREMENTS_TABLE,
+                  ["location_id", "date"])
 
 
 def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
@@ -90,7 +109,7 @@ def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
     wh.quarantine(reject_responses(batch))
 
 
-FOLDS = {"readings": fold_readings, "locations": fold_locations, "rejects": fold_rejects}
+FOLDS = {"readings": fold_readings, "locations": fold_locations, "rejects": fold_rejects, "all": fold_all}
 
 
 def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, kind: str = "readings",
@@ -98,7 +117,8 @@ def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: s
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the stream that folds ``landing`` into the warehouse.
 
-    ``kind`` is ``readings``, ``locations`` or ``rejects``. With
+    ``kind`` is ``readings``, ``locations``, ``rejects``, or ``all`` (both
+    tables and the quarantine from one decode of each body). With
     ``available_now`` the stream processes what has landed and stops; otherwise
     it triggers every ``processing_time``.
     """

@@ -106,3 +106,31 @@ def test_hourly_stream_resumes_and_equals_batch_load(spark, odd, tmp_path):
     batch = Warehouse(spark, str(tmp_path / "batch"), grain="hour")
     want = ingest_measurements(batch, read_table(spark, odd, "responses"), "replace")
     assert bag(streamed.read("aq_measurements")) == bag(want)
+
+
+def test_combined_stream_equals_both_batch_loads(spark, odd, tmp_path):
+    from brisa.operators.responses import reject_responses
+
+    staging = tmp_path / "all"
+    staging.mkdir()
+    files = land_in_order(odd, staging, 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    streamed = Warehouse(spark, str(tmp_path / "streamed"))
+    for name in ("locations", "aq_measurements"):
+        streamed.adopt(name, read_table(spark, odd, name))
+    checkpoint = str(tmp_path / "checkpoint")
+    for f in files[:2]:
+        f.rename(landing / f.name)
+    start_ingest(spark, str(landing), streamed, checkpoint, "all", max_files_per_trigger=1).awaitTermination()
+    for f in files[2:]:
+        f.rename(landing / f.name)
+    start_ingest(spark, str(landing), streamed, checkpoint, "all", max_files_per_trigger=1).awaitTermination()
+
+    batch = Warehouse(spark, str(tmp_path / "batch"))
+    for name in ("locations", "aq_measurements"):
+        batch.adopt(name, read_table(spark, odd, name))
+    responses = read_table(spark, odd, "responses")
+    assert bag(streamed.read("aq_measurements")) == bag(ingest_measurements(batch, responses, "upsert"))
+    assert bag(streamed.read("locations")) == bag(ingest_locations(batch, responses, "upsert"))
+    assert bag(streamed.read("rejects")) == bag(reject_responses(responses))
