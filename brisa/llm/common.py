@@ -55,10 +55,6 @@ def running_total(df: DataFrame, by: Sequence[str], order: str, value: str, out:
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     along = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     totals = spread.groupBy(*keys).agg(F.sum(value).alias("_sum"))
-    totals = totals.select(*keys, (F.sum("_sum").over(along) - F.col("_sum")).alias("_before"))
-    return (
-        spread.withColumn("_inside", F.sum(value).over(inside) - F.col(value))
-        .join(totals, keys)
-        .withColumn(out, F.col("_before") + F.col("_inside"))
-        .drop("_bucket", "_inside", "_before")
-    )
+    totals = totals.select(*keys, (F.sum("_sum").over(along) - F.col("_sum")).alias("_earlier"))
+    joined = spread.withColumn("_inside", F.sum(value).over(inside) - F.col(value)).join(totals, keys)
+    return joined.select(*df.columns, (F.col("_earlier") + F.col("_inside")).alias(out))
