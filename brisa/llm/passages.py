@@ -1,12 +1,11 @@
 """Removing passages that repeat from earlier documents, by prefix-free parsing.
 
-A rolling hash picks triggers in every text, such that each string of 50 bytes
-holds at least one, and equal strings hold equal triggers at equal places. A
-trigger with its surroundings is a phrase. Phrases with triggers that only one
-document has cannot repeat and are left out at once; the distinct ones of the
-others form the dictionary, in which equal 50-byte strings are brought together
-and traced to the smallest id. A text is its sequence of phrases, so what holds
-for a phrase is carried back to every place it stands at.
+A rolling hash picks a trigger in every string of 50 bytes, the same in equal
+strings. Neighbouring strings with one trigger make up a phrase, and a text is
+the sequence of its phrases. Phrases whose trigger only one text has cannot repeat
+and are left out at once; the distinct ones of the others form the dictionary, in
+which equal strings are brought together and traced to the smallest id. What holds
+for a phrase is then carried back to every place it stands at.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from brisa.llm.common import stored
 
 MATCH = 50  # bytes of a string that counts as repeated
 TRIGGER = 18  # bytes hashed for a trigger
-AROUND = MATCH - TRIGGER  # bytes on either side that a match through a trigger can reach
+TEXT_MARK = (1 << 40) - 1  # part of a text's hash that tells texts with one trigger apart
 CHUNK = 1 << 20  # bytes hashed at a time, so that long texts stay within memory
 NO_ID = (1 << 63) - 1  # documents without an id come last
 
@@ -52,31 +51,30 @@ def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``width`` neighbouring values."""
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
     size = 1
     while 2 * size <= width:
-        values, size = pick(values[:-size], values[size:]), 2 * size
-    return pick(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def triggers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's triggers: the least hash in each run of 50 bytes, ties included."""
-    places, hashes = [], []
-    for start in range(0, max(1, len(data) - MATCH + 1), CHUNK):
-        part = data[start : start + CHUNK + MATCH - 1]
-        if len(part) < MATCH:
-            continue
-        hashed = rolling_hashes(part, TRIGGER)
-        least = sliding(np.minimum, hashed, AROUND + 1)
-        padded = np.concatenate([np.zeros(AROUND, np.uint64), least, np.zeros(AROUND, np.uint64)])
-        at = np.flatnonzero(sliding(np.maximum, padded, AROUND + 1) == hashed)
-        places.append(at + start)
-        hashes.append(hashed[at])
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place, first = np.unique(np.concatenate(places), return_index=True)
-    return place, np.concatenate(hashes)[first].view(np.int64)
+def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a text's phrases start, with an end mark, and their triggers.
+
+    The trigger of a 50-byte string is the least hash in it. A phrase holds the
+    strings from its start up to before the next one's.
+    """
+    starts, triggers = [], []
+    last = len(data) - MATCH + 1
+    for start in range(0, last, CHUNK):
+        least = sliding_minimum(rolling_hashes(data[start : start + CHUNK + MATCH - 1], TRIGGER), MATCH - TRIGGER + 1)
+        new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        starts.append(new + start)
+        triggers.append(least[new].view(np.int64))
+    if not starts:
+        return np.zeros(1, np.int64), np.zeros(0, np.int64)
+    return np.concatenate([*starts, [last]]), np.concatenate(triggers)
 
 
 def as_bytes(text: str | None) -> np.ndarray:
@@ -91,68 +89,58 @@ def list_triggers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     so a trigger that very many documents hold is not dealt to one task.
     """
     for batch in batches:
-        found = [np.unique(triggers(as_bytes(text))[1]) for text in batch["text"]]
-        rows = pd.DataFrame({"part": np.concatenate(found), "key": np.repeat(batch["key"].to_numpy(), [*map(len, found)])})
-        rows = rows.sort_values(["part", "key"], ignore_index=True).drop_duplicates(ignore_index=True)
+        found = [np.unique(phrases(as_bytes(text))[1]) for text in batch["text"]]
+        rows = pd.DataFrame({"part": np.concatenate(found), "mark": np.repeat(batch["mark"].to_numpy(), [*map(len, found)])})
+        rows = rows.sort_values(["part", "mark"], ignore_index=True).drop_duplicates(ignore_index=True)
         known = rows["part"] == rows["part"].shift(2)
         rows["trigger"] = rows["part"].astype("Int64").where(known)
-        rows["part"] = np.where(known, rows["part"] ^ rows["key"], rows["part"])
-        yield rows[["part", "key", "trigger"]]
+        rows["part"] = np.where(known, rows["part"] ^ rows["mark"], rows["part"])
+        yield rows[["part", "mark", "trigger"]]
 
 
 def cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct phrases around shared triggers, each with the smallest id of the batch that has it.
+    """The distinct phrases with shared triggers, each with the smallest id of the batch that has it.
 
     The other documents of the batch repeat that phrase, so their spans are known
-    already; they are returned without a phrase.
+    already; these have an ``until`` and no phrase.
     """
     for batch in batches:
-        trigger, ids, keys, places, lefts, phrases = [], [], [], [], [], []
+        parts = []
         for doc_id, key, text, shared in zip(batch["id"], batch["key"], batch["text"], batch["shared"]):
             data = as_bytes(text)
-            place, hashed = triggers(data)
-            own = np.isin(hashed, np.asarray(shared, np.int64))
-            raw = data.tobytes()
-            for at, value in zip(place[own].tolist(), hashed[own].tolist()):
-                start = max(0, at - AROUND)
-                trigger.append(value)
-                ids.append(doc_id)
-                keys.append(key)
-                places.append(start)
-                lefts.append(at - start)
-                phrases.append(raw[start : at + MATCH])
-        rows = pd.DataFrame({"trigger": trigger, "id": ids, "key": keys, "start": places, "left": lefts, "phrase": phrases})
+            starts, found = phrases(data)
+            own = np.flatnonzero(np.isin(found, np.asarray(shared, np.int64)))
+            raw, begin, end = data.tobytes(), starts[own], starts[own + 1] + MATCH - 1
+            cut = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+            parts.append(pd.DataFrame({"trigger": found[own], "id": doc_id, "key": key, "start": begin, "phrase": cut}))
+        rows = pd.concat(parts, ignore_index=True)
         if rows.empty:
             continue
-        same = rows.groupby(["trigger", "left", "phrase"], sort=False)["id"]
-        repeats = rows["id"] > same.transform("min")
-        rows["until"] = rows["start"] + rows["phrase"].str.len()
-        rows.loc[repeats, "phrase"] = None
-        rows.loc[repeats, "trigger"] = rows["key"] ^ rows["start"]  # any even spread will do for these
-        yield rows[["trigger", "id", "key", "start", "until", "left", "phrase"]]
+        repeats = rows["id"] > rows.groupby(["trigger", "phrase"], sort=False)["id"].transform("min")
+        rows["until"] = (rows["start"] + rows["phrase"].str.len()).astype("Int64").where(repeats)
+        rows["phrase"] = rows["phrase"].where(~repeats, None)
+        rows["trigger"] = np.where(repeats, rows["key"] ^ rows["start"], rows["trigger"])  # any even spread does for known spans
+        yield rows[["trigger", "id", "key", "start", "until", "phrase"]]
 
 
 def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
-    """For all phrases of some triggers, the span of each that 50-byte strings of smaller ids cover."""
+    """For all phrases of some triggers, the spans that 50-byte strings of smaller ids cover."""
     rows = rows.sort_values("id", kind="stable")
-    ids, left = rows["id"].to_numpy(), rows["left"].to_numpy()
-    sizes = rows["phrase"].str.len().to_numpy()
-    width = 2 * AROUND + TRIGGER
-    lined_up = b"".join(
-        (b"\0" * (AROUND - before) + phrase).ljust(width, b"\0") for before, phrase in zip(left.tolist(), rows["phrase"])
-    )
-    hashes = rolling_hashes(np.frombuffer(lined_up, np.uint8).reshape(-1, width), MATCH)
-    low, high = np.full(len(rows), MATCH), np.full(len(rows), -1)
-    for at in range(AROUND + 1):
-        whole = np.flatnonzero((at >= AROUND - left) & (at + MATCH <= AROUND - left + sizes))
-        _, first, group = np.unique(hashes[whole, at], return_index=True, return_inverse=True)
-        repeated = whole[ids[whole] > ids[whole[first[group]]]]
-        low[repeated] = np.minimum(low[repeated], at)
-        high[repeated] = at
-    # Covering strings of one phrase overlap, as they all hold its trigger.
-    origin = rows["start"].to_numpy() - (AROUND - left)
-    spans = pd.DataFrame({"key": rows["key"].to_numpy(), "start": origin + low, "until": origin + high + MATCH})
-    return spans[high >= 0]
+    sizes = rows["phrase"].str.len().to_numpy(np.int64)
+    strings = sizes - MATCH + 1
+    row = np.repeat(np.arange(len(rows)), strings)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    joined = np.frombuffer(b"".join(rows["phrase"]), np.uint8)
+    hashes = rolling_hashes(joined, MATCH)[np.repeat(np.cumsum(sizes) - sizes, strings) + offset]
+    _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+    ids = rows["id"].to_numpy()[row]
+    found = np.flatnonzero(ids > ids[first[group]])
+    if not len(found):
+        return pd.DataFrame({"key": [], "start": [], "until": []}, dtype="int64")
+    begins = np.concatenate([[True], (np.diff(found) > 1) | (np.diff(row[found]) > 0)])
+    ends = np.roll(begins, -1)
+    start = rows["start"].to_numpy()[row[found]] + offset[found]
+    return pd.DataFrame({"key": rows["key"].to_numpy()[row[found]][begins], "start": start[begins], "until": start[ends] + MATCH})
 
 
 def trace_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +148,7 @@ def trace_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     waiting = []
     for batch in batches:
         known = batch["phrase"].isna()
-        yield batch.loc[known & (batch["until"] - batch["start"] >= MATCH), ["key", "start", "until"]]
+        yield batch.loc[known, ["key", "start", "until"]]
         batch = batch[~known]
         if batch.empty:
             continue
@@ -184,33 +172,37 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     that smaller ids hold too, as a flat array of starts and ends in bytes.
     """
     long_enough = texts.where(F.octet_length("text") >= MATCH)
-    first = long_enough.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = stored(first.select("key", "first"), "copies")
+    mark = F.col("key").bitwiseAND(F.lit(TEXT_MARK)).alias("mark")
+    known = long_enough.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("copies"))
+    known = stored(known, "texts")
 
-    listed = long_enough.select("key", "text").mapInPandas(list_triggers, "part long, key long, trigger long")
+    listed = long_enough.select(mark, "text").mapInPandas(list_triggers, "part long, mark long, trigger long")
     together = Window.partitionBy("part")
-    counted = listed.withColumn("texts", F.min("key").over(together) != F.max("key").over(together))
-    shared = counted.where("texts or trigger is not null").groupBy("key").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"))
-
-    held = texts.join(shared.join(first, "key", "left"), "key").where("first is null or id = first")
-    phrases = held.select("id", "key", "text", "shared").mapInPandas(
-        cut_phrases, "trigger long, id long, key long, start long, until long, left int, phrase binary"
-    )
-    sorted_phrases = phrases.repartition("trigger").sortWithinPartitions("trigger")
-    traced = sorted_phrases.mapInPandas(trace_phrases, "key long, start long, until long")
+    counted = listed.withColumn("texts", F.min("mark").over(together) != F.max("mark").over(together))
+    shared = counted.where("texts or trigger is not null").groupBy("mark").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"))
+    shared = known.select("key", "smallest", mark).join(shared, "mark").drop("mark")
+
+    held = texts.join(shared, "key").where("id = smallest").select("id", "key", "text", "shared")
+    cut = held.mapInPandas(cut_phrases, "trigger long, id long, key long, start long, until long, phrase binary")
+    traced = cut.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(trace_phrases, "key long, start long, until long")
     spans = traced.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "until"))).alias("spans"))
+    first = known.where("copies > 1").select("key", F.col("smallest").alias("first"))
     return spans.join(first, "key", "full")
 
 
-def with_repeats(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` of ``docs`` with ``_text``, its repeated ``_spans``, and whether it is a ``_copy`` of a smaller id's text."""
+def with_repeats(texts: DataFrame) -> DataFrame:
+    """``texts`` with the repeated ``spans`` of each, and whether it is a ``copy`` of a smaller id's text.
+
+    The texts are shuffled once: both joins with them read the same exchange.
+    """
+    joined = texts.join(repeated_passages(texts), "key", "left")
+    return joined.withColumn("copy", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
+
+
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``id``, ``key`` and ``text`` of each row, without nulls."""
     text = F.coalesce("text", F.lit(""))
-    own_id = F.coalesce("doc_id", F.lit(NO_ID))
-    texts = docs.select(own_id.alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    rows = docs.select(*columns, own_id.alias("_id"), F.xxhash64(text).alias("key"), text.alias("_text"))
-    joined = rows.join(repeated_passages(texts), "key", "left")
-    copy = F.coalesce(F.col("_id") > F.col("first"), F.lit(False))
-    return joined.withColumn("_copy", copy).withColumnRenamed("spans", "_spans").drop("key", "_id", "first")
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"), *more)
 
 
 def cut_out(text: str, spans: np.ndarray | None, copy: bool) -> tuple[bytes, int, int]:
@@ -244,8 +236,9 @@ def passage_report(docs: DataFrame) -> DataFrame:
         found = [(len(left) + gone, gone, runs, hashlib.sha256(left).hexdigest()) for left, gone, runs in cut]
         return pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    marked = with_repeats(docs, "doc_id")
-    return marked.select("doc_id", report.asNondeterministic()("_text", "_spans", "_copy").alias("r")).select("doc_id", "r.*")
+    doc_id = F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")
+    reported = with_repeats(keyed_texts(docs)).select(doc_id, report.asNondeterministic()("text", "spans", "copy").alias("r"))
+    return reported.select("doc_id", "r.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -259,9 +252,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def left_over(text: pd.Series, spans: pd.Series, copy: pd.Series) -> pd.Series:
         return pd.Series([cut_out(*row)[0].decode("utf-8", "ignore") for row in zip(text, spans, copy)], dtype=object)
 
-    changed = F.col("_copy") | F.col("_spans").isNotNull()
-    marked = with_repeats(docs, F.struct("*").alias("_row"))
-    cut = marked.withColumn("_left", left_over.asNondeterministic()("_text", "_spans", "_copy"))
-    new = {"text": F.when(changed, F.col("_left")).otherwise(F.col("_row.text"))}
-    new["n_chars"] = F.when(changed, F.length("_left")).otherwise(F.col("_row.n_chars")) if "n_chars" in docs.columns else None
-    return cut.select(*((new[c].cast(kind) if new.get(c) is not None else F.col(f"_row.`{c}`")).alias(c) for c, kind in docs.dtypes))
+    others = F.struct(*(F.col(name) for name in docs.columns if name != "text"), F.col("text").isNull().alias("_no_text"))
+    marked = with_repeats(keyed_texts(docs, others.alias("row")))
+    changed = F.col("copy") | F.col("spans").isNotNull()
+    text = F.when(changed, left_over.asNondeterministic()("text", "spans", "copy")).when(~F.col("row._no_text"), F.col("text"))
+    cut = marked.select("row", changed.alias("changed"), text.alias("text"))
+    columns = {name: F.col(f"row.`{name}`") for name in docs.columns if name != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("changed"), F.length("text")).otherwise(columns["n_chars"])
+    return cut.select(*(columns[name].cast(kind).alias(name) for name, kind in docs.dtypes))

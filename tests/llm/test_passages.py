@@ -51,11 +51,12 @@ def test_removal_matches_brute_force(make_docs, odd_rows):
     assert left.where("text is not null and n_chars != length(text)").count() == 0
 
 
-def test_long_texts_are_hashed_in_chunks(monkeypatch):
+def test_long_texts_are_hashed_in_chunks(make_docs, monkeypatch):
     data = passages.as_bytes(prose(3, 3000))
-    whole = passages.triggers(data)
+    whole = dict(zip(*passages.phrases(data)))
     monkeypatch.setattr(passages, "CHUNK", 700)
-    assert all(np.array_equal(a, b) for a, b in zip(whole, passages.triggers(data)))
+    starts, triggers = passages.phrases(data)
+    assert whole.items() <= dict(zip(starts, triggers)).items() and starts[-1] == len(data) - 49
 
 
 def test_empty_table(make_docs):
