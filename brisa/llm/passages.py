@@ -182,7 +182,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     shared = counted.where("texts or trigger is not null").groupBy("mark").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"))
     shared = known.select("key", "smallest", mark).join(shared, "mark").drop("mark")
 
-    held = texts.join(shared, "key").where("id = smallest").select("id", "key", "text", "shared")
+    # No id is below its text's smallest. As an inequality this stays out of the join's keys, so that the
+    # shuffle of the texts by key serves this join and the caller's.
+    held = texts.join(shared, "key").where("id <= smallest").select("id", "key", "text", "shared")
     cut = held.mapInPandas(cut_phrases, "trigger long, id long, key long, start long, until long, phrase binary")
     traced = cut.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(trace_phrases, "key long, start long, until long")
     spans = traced.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "until"))).alias("spans"))
