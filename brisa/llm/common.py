@@ -13,6 +13,9 @@ from brisa.session import new_run_dir
 SPACE = r"\x20\x09-\x0D"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 
+#: Spark's setting that removes a query's shuffle files at its end.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: Column) -> Column:
     """Number of words in ``text`` (null: 0), by keeping the first character of each word."""
@@ -29,11 +32,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     It cuts the lineage, survives lost executors, and lets the planner see the
-    real size of a small table before it chooses a broadcast join.
+    real size of a small table before it chooses a broadcast join. The shuffle
+    files behind it are freed as soon as it is written.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, 'corpus')}/{name}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

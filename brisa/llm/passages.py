@@ -180,7 +180,7 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     together = Window.partitionBy("part")
     counted = listed.withColumn("texts", F.min("mark").over(together) != F.max("mark").over(together))
     shared = counted.where("texts or trigger is not null").groupBy("mark").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"))
-    shared = known.select("key", "smallest", mark).join(shared, "mark").drop("mark")
+    shared = stored(known.select("key", "smallest", mark).join(shared, "mark").drop("mark"), "shared")
 
     # No id is below its text's smallest. As an inequality this stays out of the join's keys, so that the
     # shuffle of the texts by key serves this join and the caller's.
