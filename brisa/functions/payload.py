@@ -38,11 +38,17 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
     corrupt = F.col(f"{decoded}._corrupt").isNotNull()
     variant = F.try_parse_json(F.col(body))
     results_variant = F.try_variant_get(variant, "$.results", "array<variant>")
-    # The reader stops after the first value; a JSON object text also ends there.
+    # The reader stops after the first value, but a JSON text also ends there. Bodies in which something
+    # may follow it (uneven braces, or text right after an object) are parsed again as a list's only entry.
     ends_as_object = F.expr(f"trim(TRAILING ' \\t\\n\\r' FROM `{body}`)").endswith(F.lit("}"))
+    braces = [F.length(F.replace(F.col(body), F.lit(brace), F.lit(""))) for brace in "{}"]
+    doubtful = (braces[0] != braces[1]) | F.col(body).rlike(r"\}\s*[^\s,\]}]")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     json_ok = (
         F.when(F.col(body).isNull() | F.col(decoded).isNull(), F.lit(False))
         .when(corrupt, variant.isNotNull())
+        .when(ends_as_object & doubtful, alone)
         .otherwise(ends_as_object)
     )
     results = F.col(f"{decoded}.results")

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T' or blank, hh:mm[:ss[.fraction]], then an
-# optional 'Z' or +hh:mm / -hh:mm / +hhmm offset.
+# optional 'Z' or +hh:mm / -hh:mm / +hhmm / +hh offset.
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 
 
@@ -29,9 +29,9 @@ def parse_utc(text: Column) -> Column:
     local = F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz")
     digits = F.regexp_replace(zone, ":", "")
     sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(F.length(digits) == 5, F.substring(digits, 4, 2).cast("int")).otherwise(F.lit(0))
     offset_minutes = F.when(
-        F.length(digits) == 5,
-        sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")),
+        F.length(digits) >= 3, sign * (F.substring(digits, 2, 2).cast("int") * 60 + minutes)
     ).otherwise(F.lit(0))
     utc = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(trimmed.rlike(ISO_DATETIME), utc).cast("timestamp_ntz")

@@ -63,16 +63,20 @@ def pivot_readings_dynamic(spark: SparkSession, root: str) -> DataFrame:
     Keys are ``request_id, location_id, fetched_at``; a parameter outside the 13
     stored measures becomes a column of its own. One small aggregation finds the
     parameter names; the pivot itself is a per-row array expression, as for the
-    13 measures, so it needs no shuffle. Names that would overwrite a key
-    column are left out.
+    13 measures, so it needs no shuffle. A parameter without a name, or with that
+    of a key column, gets a column named ``parameter_`` and its name.
     """
     keys = ["request_id", "location_id", "fetched_at"]
     accepted = keep_rows(rs.parse_latest(_responses(spark, root).filter(F.col("status") == 200)),
                          F.col("reason").isNull())
     normalized = accepted.select(*keys, rd.normalized_readings(F.col("first.measurements")).alias("_r"))
     names = normalized.select(F.explode("_r.parameter").alias("p")).distinct()
-    found = sorted(r.p for r in names.collect() if r.p and r.p not in keys)
-    return normalized.select(*keys, *rd.measure_columns(F.col("_r"), found)).dropDuplicates(["request_id"])
+    found = sorted(r.p for r in names.collect() if r.p is not None)
+    columns = [
+        column.alias(f"parameter_{name}") if name in ("", *keys) else column
+        for name, column in zip(found, rd.measure_columns(F.col("_r"), found))
+    ]
+    return normalized.select(*keys, *columns).dropDuplicates(["request_id"])
 
 
 def preview_extract(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -262,8 +262,12 @@ def measurement_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_measurements(spark: SparkSession, root: str, start: dt.date = RECONCILE_FROM,
                            end: dt.date = RECONCILE_TO) -> DataFrame:
     """Stored day rows against what the landed responses give, per key, for the overlapping days."""
-    responses = read_table(spark, root, "responses")
-    accepted = keep_rows(rs.parse_latest(responses.filter(F.col("status") == 200)), F.col("reason").isNull())
+    # The days are cut on the fetch time, before any body is decoded.
+    fetched = (F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col("fetched_at") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
+    )
+    responses = read_table(spark, root, "responses").filter(fetched & (F.col("status") == 200))
+    accepted = keep_rows(rs.parse_latest(responses), F.col("reason").isNull())
     pivoted = accepted.select(
         "location_id", "fetched_at", "body", rd.normalized_readings(F.col("first.measurements")).alias("_r")
     ).select("location_id", "fetched_at", "body", *rd.measure_columns(F.col("_r")))

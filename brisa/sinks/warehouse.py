@@ -11,8 +11,10 @@ Tables:
   succeeds, so a retried job can finish it.
 
 Plain Parquet has no transactions, so the publish is not atomic: one writer per
-table is assumed. Overwrites go through Spark's writer; the library never
-deletes folders itself.
+table is assumed. A publish leaves a mark before it touches the table and another
+when it is done; if the second is missing, the next use of the table publishes
+the work table again before anything else, so no stored row is lost. Overwrites
+go through Spark's writer; the library never deletes folders itself.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ MEASUREMENT_POLLS_TABLE = "aq_measurements_polls"
 LOCATION_POLLS_TABLE = "locations_polls"
 STAGING_SUFFIX = "_stg"
 WORK_SUFFIX = "_work"
+PUBLISHED = "published"
 
 
 @dataclass(frozen=True)
@@ -100,10 +103,8 @@ class Warehouse:
         return TableSpec(name, spec.schema, spec.key, spec.partition_by, spec.day_of)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return bool(path.getFileSystem(conf).exists(path))
+        fs, path = self._hadoop(name)
+        return bool(fs.exists(path))
 
     def partition_values(self, name: str) -> list:
         """The day partitions table ``name`` holds, read from its folder names (no Spark job).
@@ -113,10 +114,7 @@ class Warehouse:
         import datetime as dt
 
         spec = self.spec(name)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(conf)
+        fs, path = self._hadoop(name)
         prefix = spec.partition_by + "="
         values = []
         for status in fs.listStatus(path):
@@ -126,6 +124,38 @@ class Warehouse:
                 values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(raw))
         return values
 
+    # -- publishing ----------------------------------------------------------
+    def publish(self, name: str, dynamic: bool = False) -> None:
+        """Put the work table's rows in place of the table's, or (``dynamic``) of the partitions they touch."""
+        marks = self._publish_marks(name)
+        number = int(marks[-1].split(".")[0]) + 1 if marks else 1
+        self._mark(name, f"{number:012d}.{'days' if dynamic else 'all'}")
+        self.write(self.read(name + WORK_SUFFIX), name, "overwrite", dynamic=dynamic)
+        self._mark(name, f"{number:012d}.{PUBLISHED}")
+
+    def finish_publish(self, name: str) -> None:
+        """Repeat the table's last publish if it failed part-way; its rows are still in the work table."""
+        marks = self._publish_marks(name)
+        if not marks or marks[-1].endswith(PUBLISHED):
+            return
+        number, kind = marks[-1].split(".")
+        self.write(self.read(name + WORK_SUFFIX), name, "overwrite", dynamic=kind == "days")
+        self._mark(name, f"{number}.{PUBLISHED}")
+
+    def _publish_marks(self, name: str) -> list[str]:
+        """Names of the table's publish marks, oldest first; a publish's end sorts after its start."""
+        fs, folder = self._hadoop(f"_publish/{name}")
+        return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _mark(self, name: str, mark: str) -> None:
+        fs, path = self._hadoop(f"_publish/{name}/{mark}")
+        fs.create(path).close()
+
+    def _hadoop(self, name: str):
+        """The file system and Hadoop path of ``name`` under the root."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     # -- reading and writing -------------------------------------------------
     def read(self, name: str, days: Sequence | None = None) -> DataFrame:
         """The table's rows with its declared columns (a derived partition column is dropped).
@@ -134,6 +164,8 @@ class Warehouse:
         the list selects the partition of rows without a day); the filter is on
         the partition column, so other days are never listed or read.
         """
+        if name in self.specs:
+            self.finish_publish(name)
         spec = self.spec(name)
         df = self.spark.read.schema(spec.stored_schema()).parquet(self.path(name))
         if days is not None and spec.partition_by:
@@ -234,6 +266,7 @@ class Warehouse:
         elif mode == "append":
             if not self.exists(name):
                 self.create_empty(name)
+            self.finish_publish(name)
             self.write(batch, name, "append")
         elif mode == "upsert":
             self.upsert(batch, name, key)
@@ -247,9 +280,8 @@ class Warehouse:
         Spark cannot overwrite a folder it is reading, so the rows are written to
         ``<name>_work`` first and published from there.
         """
-        work = name + WORK_SUFFIX
-        self.write(rows, work, "overwrite")
-        self.write(self.read(work), name, "overwrite")
+        self.write(rows, name + WORK_SUFFIX, "overwrite")
+        self.publish(name)
         return self.read(name)
 
     def quarantine(self, rejects: DataFrame, staged: bool = False) -> None:
@@ -309,8 +341,8 @@ class Warehouse:
                 return
             merged = merge_rows(self.read(name, days=days), staged, key)
             self.write(merged, work, "overwrite")
-            self.write(self.read(work), name, "overwrite", dynamic=True)
+            self.publish(name, dynamic=True)
         else:
             merged = merge_rows(self.read(name), staged, key)
             self.write(merged, work, "overwrite")
-            self.write(self.read(work), name, "overwrite")
+            self.publish(name)
