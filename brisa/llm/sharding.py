@@ -53,7 +53,7 @@ def move_to_neighbours(cells: DataFrame, quota: float, shards: int) -> DataFrame
     """One round: members of a group that share a shard move together to the group's most common shard.
 
     Movers are let in, in hashed order, while their new shard has room beside the
-    linked documents it already holds.
+    linked documents that stay in it; the others wait where they are.
     """
     group = ["_group", "text_crc32"]
     votes = cells.groupBy(*group, "shard").agg(F.sum("members").alias("votes"))
@@ -61,12 +61,13 @@ def move_to_neighbours(cells: DataFrame, quota: float, shards: int) -> DataFrame
     best = F.max_by("shard", F.struct("votes", F.xxhash64(*group, "shard")))
     wanted = cells.join(votes.groupBy(*group).agg(best.alias("_wanted")), group)
     wanted = stored(wanted.withColumn("_order", F.xxhash64(*group, "_start")), "wanted")
-    load = {r["shard"]: r["size"] for r in cells.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    staying = wanted.where("_wanted = shard")
+    load = {r["shard"]: r["size"] for r in staying.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
     room = _pick("_wanted", [max(0.0, quota - load.get(s, 0)) for s in range(shards)])
     movers = wanted.where("_wanted != shard")
     let_in = running_total(movers, ["_wanted"], "_order", "size", "_before", movers.count())
     let_in = let_in.withColumn("shard", F.when(F.col("_before") + F.col("size") <= room, F.col("_wanted")).otherwise(F.col("shard")))
-    return let_in.select(cells.columns).union(wanted.where("_wanted = shard").select(cells.columns))
+    return let_in.select(cells.columns).union(staying.select(cells.columns))
 
 
 def fill_shards(placed: DataFrame, quota: float, shards: int, rows: int) -> DataFrame:
