@@ -73,13 +73,15 @@ def move_to_neighbours(cells: DataFrame, quota: float, shards: int) -> DataFrame
 def fill_shards(placed: DataFrame, quota: float, shards: int, rows: int) -> DataFrame:
     """Gives every row its final ``shard``.
 
-    Linked documents stay where they are up to the quota. All others are laid end
+    Linked documents stay where they are, up to the quota less the largest document,
+    so that there is always room left to even out. All others are laid end
     to end in hashed order and cut where a shard is full: large ones first, each
     kind filling its part of the room left, so the last cuts fall between small
     documents and the shards end almost even.
     """
     linked = running_total(placed.where("_linked is not null"), ["_linked"], "_order", "size", "_before", rows)
-    linked = linked.withColumn("shard", F.when(F.col("_before") + F.col("size") <= quota, F.col("_linked")))
+    most = quota - (placed.agg(F.max("size")).first()[0] or 0)
+    linked = linked.withColumn("shard", F.when(F.col("_before") + F.col("size") <= most, F.col("_linked")))
     linked = stored(linked.drop("_before"), "linked")
     free = placed.where("_linked is null").withColumn("shard", F.lit(None).cast("int"))
     free = free.unionByName(linked.where("shard is null"))

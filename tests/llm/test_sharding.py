@@ -15,8 +15,8 @@ from made_up import prose
 
 def test_shards_are_even_and_keep_copies_together(make_docs, odd_rows):
     rows = [r for r in odd_rows if r[1] is None or len(r[1]) < 20_000]
-    rows += [(100 + i, prose(i % 300, 20 + i % 50), "en", "a") for i in range(900)]
-    rows += [(2000 + i, "the same text everywhere", "en", "a") for i in range(600)]
+    rows += [(100 + i, prose(i % 1000, 20 + i % 50), "en", "a") for i in range(3000)]
+    rows += [(5000 + i, "the same text everywhere", "en", "a") for i in range(600)]
     got = sharding.shard_documents(make_docs(rows)).collect()
     want = [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t, *_ in rows]
     assert sorted(repr((r.doc_id, r["size"], r.text_crc32)) for r in got) == sorted(map(repr, want))
@@ -24,7 +24,7 @@ def test_shards_are_even_and_keep_copies_together(make_docs, odd_rows):
     for r in got:
         sizes[r.shard] += r["size"]
         slots[r.shard].append(r.slot)
-        if 100 <= (r.doc_id or 0) < 2000:
+        if 100 <= (r.doc_id or 0) < 5000:
             homes[r.text_crc32].add(r.shard)
     assert set(sizes) == set(range(16)) and max(sizes.values()) - min(sizes.values()) < 0.1 * np.mean(list(sizes.values()))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
