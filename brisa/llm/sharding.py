@@ -17,6 +17,7 @@ from brisa.llm.common import running_total, stored
 SHARDS = 16
 ROUNDS = 3
 LAW = "bytes"
+SMALL_GROUP = 1_000  # larger groups may be split to fill shards
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -31,18 +32,25 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     size = (F.octet_length(text) + 1).cast("long").alias("size")
     rows = docs.select("doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("_group"))
     rows = stored(rows.withColumn("_order", F.xxhash64("doc_id", "_group")), "rows")
-    whole = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
+    whole = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size"), F.max("size").alias("largest")).first()
     quota = whole["size"] / shards
+    # Linked documents leave room for the largest document, so that the others can even the shards out.
+    most = quota - (whole["largest"] or 0)
 
     rows = rows.withColumn("_start", F.pmod("_order", F.lit(shards)).cast("int"))
     cells = rows.groupBy("_group", "text_crc32", "_start").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
     linked = rows.groupBy("_group", "text_crc32").count().where("count > 1").drop("count")
     cells = stored(cells.join(linked, ["_group", "text_crc32"]).withColumn("shard", F.col("_start")), "cells")
     for _ in range(rounds):
-        cells = stored(move_to_neighbours(cells, quota, shards), "cells")
+        cells = stored(move_to_neighbours(cells, most, shards), "cells")
+    moved, cells = cells, groups_that_fit(cells, most)
 
     key = ["_group", "text_crc32", "_start"]
     placed = rows.join(cells.select(*key, F.col("shard").alias("_linked")), key, "left")
+    # On the line that fills the shards up, equal texts stand together, but for groups too large for one task.
+    large = moved.groupBy("_group", "text_crc32").agg(F.sum("members").alias("_all")).where(F.col("_all") > SMALL_GROUP)
+    placed = placed.join(large, ["_group", "text_crc32"], "left")
+    placed = placed.withColumn("_line", F.when(F.col("_all").isNull(), F.col("_group")).otherwise(F.col("_order"))).drop("_all")
     placed = stored(fill_shards(placed, quota, shards, whole["n"]), "placed")
     numbered = running_total(placed.withColumn("_one", F.lit(1)), ["shard"], "_order", "_one", "slot", whole["n"])
     law, grown = F.lit(LAW).alias("law"), F.lit(None).cast("int").alias("grown_shard")
@@ -70,26 +78,35 @@ def move_to_neighbours(cells: DataFrame, quota: float, shards: int) -> DataFrame
     return let_in.select(cells.columns).union(staying.select(cells.columns))
 
 
+def groups_that_fit(cells: DataFrame, most: float) -> DataFrame:
+    """The cells whose group fits into their shard, groups taken in hashed order.
+
+    A small group that is still spread over several shards is given up as a whole.
+    """
+    group = ["_group", "text_crc32"]
+    spread = cells.groupBy(*group).agg(F.min("shard").alias("low"), F.max("shard").alias("high"), F.sum("members").alias("all"))
+    united = spread.where((F.col("low") == F.col("high")) | (F.col("all") > SMALL_GROUP)).select(*group)
+    cells = stored(cells.join(united, group), "united")
+    parts = cells.groupBy(*group, "shard").agg(F.sum("size").alias("size")).withColumn("_order", F.xxhash64(*group))
+    parts = stored(parts, "parts")
+    fitting = running_total(parts, ["shard"], "_order", "size", "_before", parts.count())
+    return cells.join(fitting.where(F.col("_before") + F.col("size") <= most).select(*group, "shard"), [*group, "shard"])
+
+
 def fill_shards(placed: DataFrame, quota: float, shards: int, rows: int) -> DataFrame:
     """Gives every row its final ``shard``.
 
-    Linked documents stay where they are, up to the quota less the largest document,
-    so that there is always room left to even out. All others are laid end
-    to end in hashed order and cut where a shard is full: large ones first, each
+    Linked documents that fit stay where they are. All others are laid end to end
+    in hashed order and cut where a shard is full: large ones first, each
     kind filling its part of the room left, so the last cuts fall between small
     documents and the shards end almost even.
     """
-    linked = running_total(placed.where("_linked is not null"), ["_linked"], "_order", "size", "_before", rows)
-    most = quota - (placed.agg(F.max("size")).first()[0] or 0)
-    linked = linked.withColumn("shard", F.when(F.col("_before") + F.col("size") <= most, F.col("_linked")))
-    linked = stored(linked.drop("_before"), "linked")
-    free = placed.where("_linked is null").withColumn("shard", F.lit(None).cast("int"))
-    free = free.unionByName(linked.where("shard is null"))
+    done = placed.where("_linked is not null").withColumn("shard", F.col("_linked"))
+    free = placed.where("_linked is null")
     mean = quota * shards / max(1, rows)
     kind = F.when(F.col("size") > 4 * mean, 0).when(F.col("size") > mean / 4, 1).otherwise(2)
-    free = stored(running_total(free.withColumn("_kind", kind), ["_kind"], "_order", "size", "_before", rows), "free")
+    free = stored(running_total(free.withColumn("_kind", kind), ["_kind"], "_line", "size", "_before", rows), "free")
 
-    done = linked.where("shard is not null")
     load = {r["shard"]: r["size"] for r in done.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
     kinds = {r["_kind"]: r["size"] for r in free.groupBy("_kind").agg(F.sum("size").alias("size")).collect()}
     for kind in sorted(kinds):
