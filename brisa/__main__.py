@@ -1,12 +1,14 @@
 """Command line: run the scheduled jobs against a folder of tables.
 
-    python -m brisa run --root /data/airq --report-date 2024-03-20 [--restart]
-    python -m brisa report --root /data/airq --report-date 2024-03-05 [--html out.html]
+    python -m brisa run --root /data/airq --warehouse /data/wh [--report-date 2024-03-20] [--restart]
+    python -m brisa report --root /data/airq --warehouse /data/wh [--report-date 2024-03-05] [--html out.html]
     python -m brisa load --root /data/airq --table aq_measurements --mode upsert --warehouse /data/wh
     python -m brisa stream --landing /data/landing --warehouse /data/wh --checkpoint /data/ck
 
-``run`` and ``report`` print the report rows. Work tables go under
-``spark.checkpoint.dir``; ``load`` and ``stream`` write into ``--warehouse``.
+``run`` and ``report`` print the report rows, for today in Buenos Aires unless a
+date is given. ``run``, ``load`` and ``stream`` keep their tables in
+``--warehouse``, where the next run and ``report`` find them. Without it, ``run``
+works on a copy of the tables stored under ``--root`` and ``report`` reads those.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = sub.add_parser("run", help="ensure tables, load stations and readings, report")
     run.add_argument("--root", required=True)
-    run.add_argument("--report-date", required=True)
+    run.add_argument("--warehouse", default=None, help="folder of the tables to load in place")
+    run.add_argument("--report-date", default=None, help="today in Buenos Aires when omitted")
     run.add_argument("--restart", action="store_true", help="rebuild both tables empty and reload everything")
 
     rep = sub.add_parser("report", help="the daily report from stored tables")
     rep.add_argument("--root", required=True)
-    rep.add_argument("--report-date", required=True)
+    rep.add_argument("--warehouse", default=None, help="folder of the loaded tables")
+    rep.add_argument("--report-date", default=None, help="today in Buenos Aires when omitted")
     rep.add_argument("--html", default=None, help="also write the report as one HTML document to this file")
 
     load = sub.add_parser("load", help="load landed responses into one warehouse table")
@@ -54,14 +58,31 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, "brisa")
     if args.command == "run":
         from brisa.plans import pipeline
+        from brisa.plans.report import today
+        from brisa.sinks.warehouse import Warehouse
+        from brisa.sources.tables import read_table
 
-        job = pipeline.run_etl_restart if args.restart else pipeline.run_etl
-        job(spark, args.root, args.report_date).show(truncate=False)
+        day = args.report_date or today()
+        if args.warehouse:
+            landed, countries = (read_table(spark, args.root, name) for name in ("responses", "countries"))
+            rows = pipeline.run_pipeline(Warehouse(spark, args.warehouse), landed, countries, day, full_refresh=args.restart)
+        else:
+            job = pipeline.run_etl_restart if args.restart else pipeline.run_etl
+            rows = job(spark, args.root, day)
+        rows.show(truncate=False)
     elif args.command == "report":
         from brisa.operators.report import render_html
         from brisa.plans import report
+        from brisa.sinks.warehouse import LOCATIONS_TABLE, MEASUREMENTS_TABLE, Warehouse
+        from brisa.sources.tables import read_table
 
-        rows = report.daily_report(spark, args.root, args.report_date)
+        day = args.report_date or report.today()
+        if args.warehouse:
+            wh = Warehouse(spark, args.warehouse)
+            countries = read_table(spark, args.root, "countries")
+            rows = report.build_daily_report(wh.read(LOCATIONS_TABLE), wh.read(MEASUREMENTS_TABLE), countries, day)
+        else:
+            rows = report.daily_report(spark, args.root, day)
         rows.show(truncate=False)
         if args.html:
             with open(args.html, "w", encoding="utf-8") as out:

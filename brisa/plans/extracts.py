@@ -197,21 +197,20 @@ def reject_examples(spark: SparkSession, root: str) -> DataFrame:
     scanning the landing table.
     """
     landed = _responses(spark, root)
-    rejects = rs.reject_responses(landed)
-    raw = rs.dedupe_responses(landed.select("request_id", "status", "error", "body"))
-    detailed = rejects.join(raw, "request_id")
-    example = F.min_by(F.struct("request_id", "status", "error", "body"), F.col("request_id"))
-    return (
-        detailed.groupBy(F.to_date("fetched_at").alias("date"), "endpoint", "reason")
-        .agg(F.count(F.lit(1)).alias("rejected"), example.alias("_e"))
-        .select(
-            "date",
-            "endpoint",
-            "reason",
-            "rejected",
-            F.col("_e.request_id").alias("example_request_id"),
-            F.col("_e.status").alias("example_status"),
-            F.col("_e.error").alias("example_error"),
-            F.col("_e.body").alias("example_body"),
-        )
+    groups = rs.reject_responses(landed).groupBy(F.to_date("fetched_at").alias("date"), "endpoint", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"), F.min("request_id").alias("example_request_id")
+    )
+    # The few chosen ids are written first, so the planner knows their size and leaves the bodies in place.
+    out = new_run_dir(spark, "rejects") + "/examples.parquet"
+    groups.write.parquet(out)
+    chosen = spark.read.schema(groups.schema).parquet(out)
+    bodies = landed.select(
+        F.col("request_id").alias("example_request_id"),
+        F.col("status").alias("example_status"),
+        F.col("error").alias("example_error"),
+        F.col("body").alias("example_body"),
+    )
+    examples = bodies.join(chosen.select("example_request_id"), "example_request_id", "left_semi")
+    return chosen.join(examples.dropDuplicates(["example_request_id"]), "example_request_id", "left").select(
+        "date", "endpoint", "reason", "rejected", "example_request_id", "example_status", "example_error", "example_body"
     )

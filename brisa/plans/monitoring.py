@@ -27,6 +27,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 # Landing later than this after the fetch counts as late.
 LATE_AFTER_SECONDS = 3_600
+# Blocks of 1, 2, 4, ... seconds that divide an hour.
+HOUR_LEVELS = 12
 # Fetches younger than their newest reading by more than this are stale.
 STALE_AFTER_HOURS = 24
 # Days the stored table and the landing both cover, compared by reconcile.
@@ -83,16 +85,15 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
 
     ``overtaken`` counts the responses with a later fetch that landed earlier.
     A bucketed scan in landing order first finds each response's latest fetch
-    time among earlier landings; only responses overtaken that way are late,
-    and their overtakers were fetched between the two times. Those fetch hours
-    are then summarized once per (station, endpoint, hour): the count, the
-    landing-time range. An hour landed wholly before the late response counts
-    in full, one landed wholly after counts nothing; only the remaining hours
-    (the response's own and those whose landings straddle it) are searched in
-    that hour's sorted polls. The work grows with the hours a delay spans, not
-    with how often the station is polled.
+    time among earlier landings; only responses overtaken that way are late.
+    All seconds after a late fetch are then covered by blocks of time: the whole
+    hours that follow, and in its own hour at most one block of each power of two
+    seconds. Every poll stands in the blocks that hold it, and a running count in
+    landing order tells how many polls of a block landed before the late response.
+    A poll and a late response each take a bounded number of rows per hour, so the
+    work grows in line with the polls.
     """
-    req = _requests(spark, root, "location_id", "endpoint", "fetched_at", "landed_at")
+    req = _requests(spark, root, "location_id", "endpoint", "fetched_at", "landed_at").dropna()
     group = ["location_id", "endpoint"]
     scanned = max_before(
         req.withColumn("_landed_us", _epoch_micros("landed_at")),
@@ -105,42 +106,35 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     )
     late = keep_rows(scanned, F.col("_newest_before") > F.col("fetched_at")).drop("_landed_us")
 
-    by_hour = req.withColumn("_hour", stamp(F.col("fetched_at"), "hour"))
-    summary = by_hour.groupBy(*group, "_hour").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("landed_at").alias("_first_landed"),
-        F.max("landed_at").alias("_last_landed"),
-    )
-    span = F.sequence(stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour"), F.expr("INTERVAL 1 HOUR"))
-    probe_cols = ["request_id", *group, "fetched_at", "landed_at"]
-    probes = late.select(*probe_cols, F.explode(span).alias("_hour")).join(summary, [*group, "_hour"])
-    own_hour = F.col("_hour") == stamp(F.col("fetched_at"), "hour")
-    whole = ~own_hour & (F.col("_last_landed") < F.col("landed_at"))
-    none = ~own_hour & (F.col("_first_landed") >= F.col("landed_at"))
-    settled = probes.filter(whole | none).select(
-        *probe_cols, F.when(whole, F.col("_n")).otherwise(F.lit(0)).alias("_count")
-    )
-    # Only hours whose landings straddle the response's landing need their polls.
-    polls = by_hour.groupBy(*group, "_hour").agg(
-        F.array_sort(F.collect_list(F.struct("landed_at", "fetched_at"))).alias("_polls")
-    )
-    searched = probes.filter(~(whole | none)).select(*probe_cols, "_hour").join(
-        polls, [*group, "_hour"]
-    ).select(
-        *probe_cols,
-        F.size(
-            F.filter(
-                "_polls",
-                lambda p: (p["landed_at"] < F.col("landed_at")) & (p["fetched_at"] > F.col("fetched_at")),
-            )
-        ).cast("bigint").alias("_count"),
-    )
-    counted = settled.unionByName(searched)
-    return (
-        counted.groupBy(*probe_cols)
-        .agg(F.sum("_count").cast("bigint").alias("overtaken"))
-        .select("request_id", "location_id", "endpoint", "fetched_at", "landed_at", "overtaken")
+    hour, newest_hour = stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour")
+    second = F.minute("fetched_at") * 60 + F.second("fetched_at")
+    parts = [F.shiftright(second, level) for level in range(HOUR_LEVELS)]
+
+    def block(start, level: int, part):
+        return F.struct(start.alias("hour"), F.lit(level).alias("level"), part.alias("part"))
+
+    # Of two seconds, the later one has the first bit that differs set: it stands in an odd
+    # part, and the earlier one in the even part before it.
+    held = [F.when(part % 2 == 1, block(hour, level, part)) for level, part in enumerate(parts)]
+    after = [F.when(part % 2 == 0, block(hour, level, part + 1)) for level, part in enumerate(parts)]
+    hours = F.filter(F.sequence(hour, newest_hour, F.expr("INTERVAL 1 HOUR")), lambda h: h > hour)
+    whole_hours = F.transform(hours, lambda h: block(h, HOUR_LEVELS, F.lit(0)))
+
+    columns = ["request_id", *group, "fetched_at", "landed_at"]
+    asked = late.select(*columns, F.explode(F.concat(F.array_compact(F.array(*after)), whole_hours)).alias("_block"))
+    polls = req.select(*columns, F.explode(F.array_compact(F.array(block(hour, HOUR_LEVELS, F.lit(0)), *held))).alias("_block"))
+    line = asked.withColumn("_poll", F.lit(0)).unionByName(polls.withColumn("_poll", F.lit(1)))
+    # At one landing time the late responses come first, so only earlier landings count.
+    earlier = Window.partitionBy(*group, "_block").orderBy("landed_at", "_poll").rowsBetween(Window.unboundedPreceding, 0)
+    counted = line.withColumn("_count", F.sum("_poll").over(earlier)).filter(F.col("_poll") == 0)
+
+    same_second = req.select(
+        *group, F.date_trunc("second", "fetched_at").alias("_second"), F.col("fetched_at").alias("_f"), F.col("landed_at").alias("_l")
     )
+    within = late.withColumn("_second", F.date_trunc("second", "fetched_at")).join(same_second, [*group, "_second"])
+    within = within.filter((F.col("_f") > F.col("fetched_at")) & (F.col("_l") < F.col("landed_at")))
+    both = counted.select(*columns, "_count").unionByName(within.select(*columns, F.lit(1).cast("bigint").alias("_count")))
+    return both.groupBy(*columns).agg(F.sum("_count").cast("bigint").alias("overtaken"))
 
 
 def outage_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -197,19 +191,18 @@ def stale_readings(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("age_hours", age).filter(F.col("age_hours") > STALE_AFTER_HOURS)
 
 
-def _long_measures(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Unpivot the 13 measure columns into ``parameter, value`` rows."""
-    return df.unpivot(keep, list(MEASURES), "parameter", "value")
-
-
 def latest_values(spark: SparkSession, root: str) -> DataFrame:
-    """Current conditions: per station and measure, the newest non-null value and its fetch time."""
+    """Current conditions: per station and measure, the newest non-null value and its fetch time.
+
+    One aggregation per station picks all measures at once; its few rows are unpivoted after it.
+    """
     rows = rd.pivot_readings(read_table(spark, root, "responses"), keep=("body",))
-    long = _long_measures(rows, ["location_id", "fetched_at", "body"]).filter(F.col("value").isNotNull())
-    best = F.max_by(F.struct("value", "fetched_at"), F.struct("fetched_at", "body"))
-    return long.groupBy("location_id", "parameter").agg(best.alias("_b")).select(
-        "location_id", "parameter", "_b.value", "_b.fetched_at"
-    )
+    newest = [
+        F.max_by(F.struct(F.col(m).alias("value"), "fetched_at"), F.when(F.col(m).isNotNull(), F.struct("fetched_at", "body"))).alias(m)
+        for m in MEASURES
+    ]
+    long = rows.groupBy("location_id").agg(*newest).unpivot(["location_id"], list(MEASURES), "parameter", "_b")
+    return long.filter(F.col("_b").isNotNull()).select("location_id", "parameter", "_b.value", "_b.fetched_at")
 
 
 def measure_completeness(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,10 @@ from brisa.schemas import LOCATIONS, REJECTS, measurements_schema
 LOCATIONS_TABLE = "locations"
 MEASUREMENTS_TABLE = "aq_measurements"
 REJECTS_TABLE = "rejects"
+# The single-table streams may run side by side, so each has a quarantine of its own.
+READINGS_REJECTS_TABLE = "rejects_readings"
+LOCATIONS_REJECTS_TABLE = "rejects_locations"
+REJECT_TABLES = (REJECTS_TABLE, READINGS_REJECTS_TABLE, LOCATIONS_REJECTS_TABLE)
 # Side tables of the streaming loads: the winning poll of every loaded key,
 # with the fetch time and body that later polls are compared against.
 MEASUREMENT_POLLS_TABLE = "aq_measurements_polls"
@@ -78,7 +82,7 @@ def table_specs(grain: str = "day") -> dict[str, TableSpec]:
     return {
         LOCATIONS_TABLE: TableSpec(LOCATIONS_TABLE, LOCATIONS, ("location_id",)),
         MEASUREMENTS_TABLE: TableSpec(MEASUREMENTS_TABLE, facts_schema, key, *layout),
-        REJECTS_TABLE: TableSpec(REJECTS_TABLE, REJECTS, ("request_id",), "day", "fetched_at"),
+        **{name: TableSpec(name, REJECTS, ("request_id",), "day", "fetched_at") for name in REJECT_TABLES},
         MEASUREMENT_POLLS_TABLE: TableSpec(MEASUREMENT_POLLS_TABLE, _with_poll(facts_schema), key, *layout),
         LOCATION_POLLS_TABLE: TableSpec(LOCATION_POLLS_TABLE, _with_poll(LOCATIONS), ("location_id",)),
     }
@@ -215,8 +219,19 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def create_empty(self, name: str) -> None:
+        """Make ``name`` an empty table whose declared columns any Parquet reader finds.
+
+        A partitioned write without rows leaves no file, hence no columns, so the
+        one empty file is written beside the later partitions.
+        """
+        empty = self.spark.createDataFrame([], self.spec(name).stored_schema())
+        empty.write.mode("overwrite").parquet(self.path(name))
+
+    def touched_days(self, rows: DataFrame, name: str) -> list:
+        """The day partitions of table ``name`` that ``rows`` belong to; the calendar keeps them few."""
         spec = self.spec(name)
-        self.write(self.spark.createDataFrame([], spec.schema), name, "overwrite")
+        day = stamp(F.col(spec.day_of or spec.partition_by), "day")
+        return [r[0] for r in rows.select(day).distinct().collect()]
 
     def adopt(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the current content of table ``name`` (e.g. migrating an existing table)."""
@@ -284,26 +299,33 @@ class Warehouse:
         self.publish(name)
         return self.read(name)
 
-    def quarantine(self, rejects: DataFrame, staged: bool = False) -> None:
-        """Append rejected requests the rejects table does not hold yet.
+    def quarantine(self, rejects: DataFrame, staged: bool = False, table: str = REJECTS_TABLE) -> None:
+        """Append rejected requests that the rejects table ``table`` does not hold yet.
 
         The table is partitioned by fetch day, so the check for requests already
         quarantined reads only the days of this batch; a rerun adds nothing.
-        ``staged`` says the rows already come from a written table.
+        ``staged`` says the rows already come from a written table. Writers that
+        run at the same time need a table each; ``rejected`` reads them together.
         """
         if not staged:
-            staging = REJECTS_TABLE + STAGING_SUFFIX
+            staging = table + STAGING_SUFFIX
             self.write(rejects, staging, "overwrite")
             rejects = self.read(staging)
-        staged = rejects
-        if not self.exists(REJECTS_TABLE):
-            self.write(staged, REJECTS_TABLE, "overwrite")
-            return
-        days = [r[0] for r in staged.select(stamp(F.col("fetched_at"), "day")).distinct().collect()]
-        if not days:
-            return
-        known = self.read(REJECTS_TABLE, days=days).select("request_id")
-        self.write(staged.join(known, "request_id", "left_anti"), REJECTS_TABLE, "append")
+        if self.exists(table):
+            days = self.touched_days(rejects, table)
+            if not days:
+                return
+            known = self.read(table, days=days).select("request_id")
+            rejects = rejects.join(known, "request_id", "left_anti")
+        self.write(rejects, table, "append")
+
+    def rejected(self) -> DataFrame:
+        """Every quarantined request once, whichever load or stream set it aside."""
+        rows = self.spark.createDataFrame([], REJECTS)
+        for table in REJECT_TABLES:
+            if self.exists(table):
+                rows = rows.unionByName(self.read(table))
+        return rows.dropDuplicates(["request_id"])
 
     def stage(self, batch: DataFrame, name: str) -> DataFrame:
         """Empty ``<name>_stg`` and fill it with the batch; returns the staged rows."""
@@ -332,9 +354,7 @@ class Warehouse:
         work = name + WORK_SUFFIX
         if spec.partition_by:
             if was_staged:
-                day_col = spec.day_of or spec.partition_by
-                # The touched days are few (bounded by the calendar, not the data).
-                days = [r[0] for r in staged.select(stamp(F.col(day_col), "day")).distinct().collect()]
+                days = self.touched_days(staged, name)
             else:
                 days = self.partition_values(name + STAGING_SUFFIX)
             if not days:

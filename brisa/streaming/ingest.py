@@ -35,9 +35,11 @@ from brisa.schemas import LOCATIONS, MEASURES, RESPONSES
 from brisa.session import new_run_dir
 from brisa.sinks.warehouse import (
     LOCATION_POLLS_TABLE,
+    LOCATIONS_REJECTS_TABLE,
     LOCATIONS_TABLE,
     MEASUREMENT_POLLS_TABLE,
     MEASUREMENTS_TABLE,
+    READINGS_REJECTS_TABLE,
     REJECTS_TABLE,
     Warehouse,
 )
@@ -63,7 +65,8 @@ def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: l
     """Candidates at least as new as the key's current winner (or for keys without one)."""
     if not wh.exists(polls):
         return candidates
-    cur = wh.read(polls).select(*key, F.struct(*POLL).alias("_current"))
+    days = wh.touched_days(candidates, polls) if wh.spec(polls).partition_by else None
+    cur = wh.read(polls, days=days).select(*key, F.struct(*POLL).alias("_current"))
     joined = candidates.join(cur, key, "left")
     keep = F.col("_current").isNull() | (F.struct(*POLL) >= F.col("_current"))
     return joined.filter(keep).drop("_current")
@@ -80,7 +83,7 @@ def _fold_winners(wh: Warehouse, candidates: DataFrame, polls: str, table: str,
 def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed responses into the readings table at the warehouse's grain."""
     reduced = wh.scratch(reduced_readings(batch, wh.grain, "upsert", keep_poll=True), "stream_readings")
-    wh.quarantine(rejects_of(reduced), staged=True)
+    wh.quarantine(rejects_of(reduced), staged=True, table=READINGS_REJECTS_TABLE)
     candidates = reduced.filter(F.col("_accepted")).select(
         F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
     )
@@ -90,7 +93,7 @@ def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
 def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of landed station details into the locations dimension."""
     reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
-    wh.quarantine(rejects_of(reduced), staged=True)
+    wh.quarantine(rejects_of(reduced), staged=True, table=LOCATIONS_REJECTS_TABLE)
     candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
     _fold_winners(wh, candidates, LOCATION_POLLS_TABLE, LOCATIONS_TABLE, ["location_id"])
 

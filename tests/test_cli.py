@@ -15,3 +15,16 @@ def test_report_and_load_commands(spark, sf001, tmp_path, capsys):
     assert main(["load", "--root", sf001, "--warehouse", wh, "--table", "aq_measurements", "--mode", "replace"]) == 0
     assert "rows published" in capsys.readouterr().out
     assert Warehouse(spark, wh).read("aq_measurements").count() > 0
+
+
+def test_scheduled_runs_share_a_warehouse(spark, sf001, tmp_path, capsys):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    arguments = ["--root", sf001, "--warehouse", wh.root, "--report-date", "2024-03-20"]
+    stored = []
+    for _ in range(2):
+        assert main(["run", *arguments]) == 0
+        stored.append([sorted(map(repr, wh.read(name).collect())) for name in ("locations", "aq_measurements")])
+    assert stored[0] == stored[1] and all(stored[0])
+    capsys.readouterr()
+    assert main(["report", *arguments]) == 0
+    assert len(capsys.readouterr().out.splitlines()) > 5

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from brisa.operators.conform import conform
+from brisa.sinks.warehouse import Warehouse
 from brisa.operators.layout import bucketed_write, cluster
 from brisa.sources.tables import read_table
 
@@ -27,3 +29,14 @@ def test_cluster_orders_rows_within_each_partition(spark, sf001):
     for part in df.rdd.glom().collect():
         keys = [(r.date is not None, r.date, r.location_id is not None, r.location_id) for r in part]
         assert keys == sorted(keys)
+
+
+def test_empty_tables_keep_their_columns(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.reset_tables()
+    for name in wh.table_names():
+        plain = spark.read.parquet(wh.path(name))
+        assert set(plain.columns) == set(wh.spec(name).stored_schema().fieldNames())
+    one = spark.sql("SELECT 7L AS location_id, DATE'2024-03-01' AS date, 1.5D AS pm25")
+    wh.load(conform(one, wh.spec("aq_measurements").schema), "aq_measurements", "append")
+    assert [tuple(r) for r in spark.read.parquet(wh.path("aq_measurements")).select("location_id", "pm25").collect()] == [(7, 1.5)]

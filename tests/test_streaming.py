@@ -62,7 +62,7 @@ def test_stream_resumes_and_equals_batch_load(spark, odd, tmp_path, kind):
     else:
         want = ingest_locations(batch, responses, "upsert")
     assert bag(streamed.read(stored)) == bag(want)
-    assert bag(streamed.read("rejects")) == bag(batch.read("rejects"))
+    assert bag(streamed.read(f"rejects_{kind}")) == bag(streamed.rejected()) == bag(batch.read("rejects"))
 
 
 def test_late_landing_never_replaces_newer_poll(spark, tmp_path):
