@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 from collections import Counter, defaultdict
 
@@ -34,8 +35,7 @@ def got(df):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    from conftest import data_dir
-    return data_dir(request.param)
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")

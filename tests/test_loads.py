@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pandas as pd
@@ -30,8 +31,7 @@ def spark_bag(df):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    from conftest import data_dir
-    return data_dir(request.param)
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
