@@ -5,7 +5,9 @@ strings. Neighbouring strings with one trigger make up a phrase, and a text is
 the sequence of its phrases. Phrases whose trigger only one text has cannot repeat
 and are left out at once; the distinct ones of the others form the dictionary, in
 which equal strings are brought together and traced to the smallest id. What holds
-for a phrase is then carried back to every place it stands at.
+for a phrase is then carried back to every place it stands at. Around a passage that
+very many texts share, each has a phrase of its own with the same trigger; those
+phrases are taken apart and each string is brought together with its equals alone.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from brisa.llm.common import stored
 MATCH = 50  # bytes of a string that counts as repeated
 TRIGGER = 18  # bytes hashed for a trigger
 TEXT_MARK = (1 << 40) - 1  # part of a text's hash that tells texts with one trigger apart
+CROWD = 20_000  # phrases of one trigger that a task may compare; with more, strings are dealt out one by one
 CHUNK = 1 << 20  # bytes hashed at a time, so that long texts stay within memory
 NO_ID = (1 << 63) - 1  # documents without an id come last
 
@@ -86,26 +89,34 @@ def list_triggers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     Two texts of a batch are enough to show that a trigger is shared. Any
     further ones are marked by their ``trigger`` column and spread over all parts,
-    so a trigger that very many documents hold is not dealt to one task.
+    so a trigger that very many documents hold is not dealt to one task. The first
+    text also carries the number of ``phrases`` that the batch has for the trigger.
     """
     for batch in batches:
-        found = [np.unique(phrases(as_bytes(text))[1]) for text in batch["text"]]
+        found, counts = zip(*(np.unique(phrases(as_bytes(text))[1], return_counts=True) for text in batch["text"]))
         rows = pd.DataFrame({"part": np.concatenate(found), "mark": np.repeat(batch["mark"].to_numpy(), [*map(len, found)])})
-        rows = rows.sort_values(["part", "mark"], ignore_index=True).drop_duplicates(ignore_index=True)
+        rows["phrases"] = np.concatenate(counts)
+        rows = rows.sort_values(["part", "mark"], ignore_index=True).drop_duplicates(["part", "mark"], ignore_index=True)
+        first = np.flatnonzero(np.diff(rows["part"], prepend=~rows["part"].iloc[:1]))
+        total = np.zeros(len(rows), np.int64)
+        total[first] = np.add.reduceat(rows["phrases"].to_numpy(), first)
+        rows["phrases"] = total
         known = rows["part"] == rows["part"].shift(2)
         rows["trigger"] = rows["part"].astype("Int64").where(known)
         rows["part"] = np.where(known, rows["part"] ^ rows["mark"], rows["part"])
-        yield rows[["part", "mark", "trigger"]]
+        yield rows[["part", "mark", "trigger", "phrases"]]
 
 
 def cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct phrases with shared triggers, each with the smallest id of the batch that has it.
 
     The other documents of the batch repeat that phrase, so their spans are known
-    already; these have an ``until`` and no phrase.
+    already; these have an ``until`` and no phrase. Phrases of ``crowded`` triggers are
+    taken apart into their strings.
     """
     for batch in batches:
-        parts = []
+        parts, crowded = [], [np.asarray(c, np.int64) for c in batch["crowded"] if c is not None]
+        crowded = np.unique(np.concatenate([np.zeros(0, np.int64), *crowded]))
         for doc_id, key, text, shared in zip(batch["id"], batch["key"], batch["text"], batch["shared"]):
             data = as_bytes(text)
             starts, found = phrases(data)
@@ -117,24 +128,36 @@ def cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if rows.empty:
             continue
         repeats = rows["id"] > rows.groupby(["trigger", "phrase"], sort=False)["id"].transform("min")
+        if len(crowded):
+            apart = ~repeats & np.isin(rows["trigger"], crowded)
+            many = rows[apart]
+            for _, some in many.groupby(many["trigger"] % (len(many) // CROWD + 1)):  # bounds memory
+                yield from single_strings(some)
+            rows, repeats = rows[~apart].copy(), repeats[~apart]
         rows["until"] = (rows["start"] + rows["phrase"].str.len()).astype("Int64").where(repeats)
         rows["phrase"] = rows["phrase"].where(~repeats, None)
         rows["trigger"] = np.where(repeats, rows["key"] ^ rows["start"], rows["trigger"])  # any even spread does for known spans
         yield rows[["trigger", "id", "key", "start", "until", "phrase"]]
 
 
-def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
-    """For all phrases of some triggers, the spans that 50-byte strings of smaller ids cover."""
-    rows = rows.sort_values("id", kind="stable")
+def strings(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, offset and hash of each 50-byte string of phrases sorted by id, and whether a smaller id has it too."""
     sizes = rows["phrase"].str.len().to_numpy(np.int64)
-    strings = sizes - MATCH + 1
-    row = np.repeat(np.arange(len(rows)), strings)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    counts = sizes - MATCH + 1
+    row = np.repeat(np.arange(len(rows)), counts)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     joined = np.frombuffer(b"".join(rows["phrase"]), np.uint8)
-    hashes = rolling_hashes(joined, MATCH)[np.repeat(np.cumsum(sizes) - sizes, strings) + offset]
+    hashes = rolling_hashes(joined, MATCH)[np.repeat(np.cumsum(sizes) - sizes, counts) + offset]
     _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
     ids = rows["id"].to_numpy()[row]
-    found = np.flatnonzero(ids > ids[first[group]])
+    return row, offset, hashes, ids > ids[first[group]]
+
+
+def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
+    """For all phrases of some triggers, the spans that 50-byte strings of smaller ids cover."""
+    rows = rows.sort_values("id", kind="stable")
+    row, offset, _, repeated = strings(rows)
+    found = np.flatnonzero(repeated)
     if not len(found):
         return pd.DataFrame({"key": [], "start": [], "until": []}, dtype="int64")
     begins = np.concatenate([[True], (np.diff(found) > 1) | (np.diff(row[found]) > 0)])
@@ -143,8 +166,25 @@ def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": rows["key"].to_numpy()[row[found]][begins], "start": start[begins], "until": start[ends] + MATCH})
 
 
+def single_strings(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Phrases taken apart: what repeats among them as known spans, any other string as a phrase dealt by its own hash."""
+    columns = ["trigger", "id", "key", "start", "until", "phrase"]
+    known = repeated_spans(rows)
+    yield known.assign(trigger=known["key"] ^ known["start"], id=0, phrase=None)[columns]
+    rows = rows.sort_values("id", kind="stable")
+    row, offset, hashes, repeated = strings(rows)
+    row, offset, hashes = row[~repeated], offset[~repeated], hashes[~repeated]
+    texts = rows["phrase"].to_numpy()
+    for at in range(0, len(row), 10 * CROWD):
+        some = slice(at, at + 10 * CROWD)
+        left = rows.iloc[row[some]][["id", "key", "start"]].reset_index(drop=True)
+        left["start"] += offset[some]
+        cut = [texts[r][o : o + MATCH] for r, o in zip(row[some].tolist(), offset[some].tolist())]
+        yield left.assign(trigger=hashes[some].view(np.int64), until=pd.array([pd.NA] * len(left), "Int64"), phrase=cut)[columns]
+
+
 def trace_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated spans from rows sorted by trigger, holding no more than a batch and one trigger's phrases."""
+    """Repeated spans from rows sorted by trigger and id, holding no more than a batch and one trigger's distinct phrases."""
     waiting = []
     for batch in batches:
         known = batch["phrase"].isna()
@@ -160,6 +200,11 @@ def trace_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield repeated_spans(pd.concat(waiting))
             waiting = []
         waiting.append(batch[unfinished])
+        if sum(map(len, waiting)) > CROWD:
+            # Later rows have no smaller ids, so the first of equal phrases is all they need.
+            rows = pd.concat(waiting)
+            yield repeated_spans(rows)
+            waiting = [rows.drop_duplicates("phrase")]
     if waiting:
         yield repeated_spans(pd.concat(waiting))
 
@@ -176,17 +221,25 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     known = long_enough.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("copies"))
     known = stored(known, "texts")
 
-    listed = long_enough.select(mark, "text").mapInPandas(list_triggers, "part long, mark long, trigger long")
+    listed = long_enough.select(mark, "text").mapInPandas(list_triggers, "part long, mark long, trigger long, phrases long")
     together = Window.partitionBy("part")
     counted = listed.withColumn("texts", F.min("mark").over(together) != F.max("mark").over(together))
-    shared = counted.where("texts or trigger is not null").groupBy("mark").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"))
+    counted = counted.withColumn("crowded", F.sum("phrases").over(together) > CROWD).where("texts or trigger is not null")
+    crowd = F.when(F.col("crowded") & F.col("trigger").isNull(), F.col("part"))
+    shared = counted.groupBy("mark").agg(F.collect_set(F.coalesce("trigger", "part")).alias("shared"), F.collect_set(crowd).alias("crowds"))
     shared = stored(known.select("key", "smallest", mark).join(shared, "mark").drop("mark"), "shared")
 
+    # Only some of a crowded trigger's texts know that it is; the others have to learn it.
+    crowds = stored(shared.select(F.explode("crowds").alias("trigger")).distinct(), "crowds")
+    crowded = shared.select("key", F.explode("shared").alias("trigger")).join(crowds, "trigger")
+    crowded = crowded.groupBy("key").agg(F.collect_list("trigger").alias("crowded"))
+    shared = shared.drop("crowds").join(crowded, "key", "left")
+
     # No id is below its text's smallest. As an inequality this stays out of the join's keys, so that the
     # shuffle of the texts by key serves this join and the caller's.
-    held = texts.join(shared, "key").where("id <= smallest").select("id", "key", "text", "shared")
+    held = texts.join(shared, "key").where("id <= smallest").select("id", "key", "text", "shared", "crowded")
     cut = held.mapInPandas(cut_phrases, "trigger long, id long, key long, start long, until long, phrase binary")
-    traced = cut.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(trace_phrases, "key long, start long, until long")
+    traced = cut.repartition("trigger").sortWithinPartitions("trigger", "id").mapInPandas(trace_phrases, "key long, start long, until long")
     spans = traced.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "until"))).alias("spans"))
     first = known.where("copies > 1").select("key", F.col("smallest").alias("first"))
     return spans.join(first, "key", "full")

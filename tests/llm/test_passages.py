@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 
 from brisa.llm import passages
 from made_up import prose
@@ -51,6 +52,35 @@ def test_removal_matches_brute_force(make_docs, odd_rows):
     assert left.where("text is not null and n_chars != length(text)").count() == 0
 
 
+def test_phrases_around_a_common_passage_are_spread(make_docs, monkeypatch):
+    """Every text goes on differently after the passage, yet no task gets a phrase of each."""
+    monkeypatch.setattr(passages, "CROWD", 50, raising=False)
+    trace = passages.trace_phrases
+
+    def few_per_trigger(batches):
+        def watched():
+            for batch in batches:
+                assert batch[batch["phrase"].notna()]["trigger"].value_counts().max() <= 50
+                yield batch
+
+        return trace(watched())
+
+    monkeypatch.setattr(passages, "trace_phrases", few_per_trigger)
+    passage = prose(77, 20)
+    rows = [(i, f"{prose(3000 + i, 12)} {passage} {prose(6000 + i, 12)}", "en", "a") for i in range(400)]
+    docs = make_docs(rows).repartition(5)
+    assert sorted(repr(tuple(r)) for r in passages.passage_report(docs).collect()) == brute(rows)
+
+
+def test_many_rows_without_an_id_share_a_passage():
+    """Strings are compared in pieces, and equal ids do not repeat each other."""
+    phrase = prose(78, 20).encode()[:60]
+    ids = [5, 5, *[passages.NO_ID] * 50_000]
+    rows = pd.DataFrame({"trigger": 1, "id": ids, "key": range(len(ids)), "start": 0, "until": None, "phrase": phrase})
+    spans = pd.concat(passages.trace_phrases(rows[at : at + 7_000] for at in range(0, len(rows), 7_000)))
+    assert set(spans["key"]) == set(range(2, len(ids))) and set(spans["until"]) == {60}
+
+
 def test_long_texts_are_hashed_in_chunks(make_docs, monkeypatch):
     data = passages.as_bytes(prose(3, 3000))
     whole = dict(zip(*passages.phrases(data)))
