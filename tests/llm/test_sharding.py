@@ -32,6 +32,21 @@ def test_shards_are_even_and_keep_copies_together(make_docs, odd_rows):
     assert sharding.shard_documents(make_docs([])).count() == 0
 
 
+def test_large_documents_do_not_part_copies(make_docs):
+    """One text is far larger than a shard's share and two copies are half of it; a common text still fits in a shard."""
+    rows = [(i, prose(i, 20 + i % 50), "en", "a") for i in range(2000)]
+    rows += [(5000 + i, "everywhere", "en", "a") for i in range(1200)]
+    rows += [(7000, "x" * 150_000, "en", "a"), (7001, "y" * 12_000, "en", "a"), (7002, "y" * 12_000, "en", "a")]
+    got = sharding.shard_documents(make_docs(rows)).collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, *_ in rows)
+    home, sizes = {r.doc_id: r.shard for r in got}, defaultdict(int)
+    for r in got:
+        sizes[r.shard] += r["size"]
+    assert len({home[5000 + i] for i in range(1200)}) == 1 and home[7001] == home[7002]
+    assert sizes.pop(home[7000]) == 150_001
+    assert len(sizes) == 15 and max(sizes.values()) - min(sizes.values()) < 0.1 * np.mean(list(sizes.values()))
+
+
 def test_packed_pieces_hold_the_documents_tokens(make_docs, odd_rows):
     path = tokens.default_tokenizer("word_bpe_49k.json")
     rows = [r for r in odd_rows if r[0] not in (None, 8)] + [(100 + i, prose(i, 30 + i), "en", "a") for i in range(300)]
