@@ -103,29 +103,43 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     part, but name a component only (with null) where none of its members has one.
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), words).alias("fp")), "fingerprints")
+    named = fingerprint_groups(prints, max_bits).select("fp", "component_id")
+    digits = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
+    return prints.join(named, "fp").select("doc_id", digits, "component_id")
+
+
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``component_id`` of each distinct ``fp``, and ``leader``, the fingerprint of the document that names the group.
+
+    Among documents with the smallest id, or in a group without ids, the smallest fingerprint leads.
+    """
     firsts = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")
     groups = connected_components(close_fingerprints(firsts, max_bits)).withColumnRenamed("node", "fp")
     joined = firsts.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    names = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(joined.join(names, "component").select("fp", "component_id"), "groups")
-    digits = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
-    return prints.join(named, "fp").select("doc_id", digits, "component_id")
+    leader = F.min(F.struct(F.col("first").isNull(), "first", "fp"))["fp"]
+    names = joined.groupBy("component").agg(F.min("first").alias("component_id"), leader.alias("leader"))
+    return stored(joined.join(names, "component").select("fp", "component_id", "leader"), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat an id count as one document, and one of them stays. Rows
-    without an id cannot be told apart by name and all stay.
+    Rows are told apart by id and fingerprint, so different texts may share an id.
+    A group in which no document has an id keeps one of them too.
     """
-    groups = near_duplicates(docs, words, max_bits)
-    ids = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    ids = stored(ids.withColumnRenamed("doc_id", "_id"), "kept")
+    prints = stored(docs.select("doc_id", simhash(F.col("text"), words).alias("fp")), "fingerprints")
+    leaders = fingerprint_groups(prints, max_bits).where("fp = leader").select(F.col("component_id").alias("_id"), F.col("fp").alias("_fp"))
+    copies = prints.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_copies"))
+    kept = stored(leaders.join(copies, "_id", "left"), "kept")
+
     packed = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
-    kept = packed.join(ids, "_id")
-    repeated = kept.where("_copies > 1").dropDuplicates(["_id"])
-    nameless = packed.where("_id is null").select("_row")
-    return kept.where("_copies = 1").select("_row").union(repeated.select("_row")).union(nameless).select("_row.*")
+    alone = packed.join(kept.where("_copies = 1").select("_id"), "_id")
+    # Only where the id does not settle it are fingerprints taken again.
+    repeated = packed.join(kept.where("_copies > 1").select("_id").distinct(), "_id")
+    unclear = repeated.union(packed.where("_id is null")).withColumn("_fp", simhash(F.col("_row.text"), words))
+    leading = kept.where("_copies is null or _copies > 1").select("_fp", F.col("_id").alias("_first"))
+    settled = unclear.dropDuplicates(["_id", "_fp"]).join(leading, "_fp").where("_id <=> _first")
+    return alone.select("_row").union(settled.select("_row")).select("_row.*")
 
 
 def _signed(value: int) -> int:

@@ -53,6 +53,15 @@ def test_groups_match_brute_force(make_docs, odd_rows):
     assert kept.columns == make_docs([]).columns
 
 
+def test_one_document_stays_of_each_group_whatever_its_id(make_docs):
+    """Different texts share ids, and some documents have none."""
+    a, b, c, d, e = (prose(900 + k, 80) for k in range(5))
+    rows = [(1, a), (1, b), (2, b), (3, c), (4, c), (4, d), (5, d), (0, e), (4, e), (None, a), (None, "no name"), (None, "no name"), (None, "other")]
+    kept = simhash.drop_near_duplicates(make_docs([(i, t, "en", "a") for i, t in rows]))
+    want = [(0, e), (1, a), (1, b), (3, c), (4, d), (None, "no name"), (None, "other")]
+    assert sorted(repr((r.doc_id, r.text)) for r in kept.collect()) == sorted(map(repr, want))
+
+
 def test_crowds_link_like_pairs(spark):
     """A crowd of fingerprints that differ in a few bits, far more than a block compares pair by pair."""
     rng = random.Random(5)
