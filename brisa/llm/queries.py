@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm import language, mixing, neighbours, packing, passages, quality, sharding, simhash, tokens, toxicity
+from brisa.llm import language, manifest, minhash, mixing, neighbours, packing, passages, quality, ranking, sharding, simhash, tokens, toxicity
 from brisa.llm.common import read_documents
 
 
@@ -71,3 +73,20 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document that repeat 50-byte strings of documents with smaller ids."""
     return passages.passage_report(read_documents(spark, root))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose shingle sets are at least 85 per cent alike, and the one that stays of each."""
+    return minhash.similar_documents(read_documents(spark, root))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.rank_documents(read_documents(spark, root), read_documents(spark, root, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of each document, checked against a copy in which a third of the texts lost their capitals."""
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifest.dataset_manifest(read_documents(spark, root), F.when(changed, lowered).otherwise(F.col("text")))
