@@ -3,8 +3,8 @@
 Every row is a leaf of its language's tree, the trees' roots are the leaves of a
 last tree, and its root names the dataset. Up to eight consecutive nodes become
 one. Levels are stored as families: the hashes of siblings with a link to the
-family above. A recursive query then climbs from every leaf to the root, gathers
-the siblings on its way and folds the row's present hash with them, so a changed
+family above. A recursive query then climbs from the leaves to the root, gathers
+the siblings on its way and folds each row's present hash with them, so a changed
 row no longer leads to the stored root.
 """
 
@@ -23,17 +23,22 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Number that stands for the tree over the languages' roots.
 LAST_TREE = -1
 
-#: Climbs one level per step; children are replaced by the folded hash in the climber's own place.
-CLIMB = """
+#: The hash of a family in which the child in ``slot`` has changed to ``hash``.
+REFOLDED = "sha2(array_join(transform(f.children, (child, k) -> if(k = {slot}, {hash}, child)), ''), 256)"
+
+#: Climbs one level per step. Leaves of one family climb together: they have the same siblings from there on.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT doc_id, tree, leaf, family, slot, present AS folded, unhex('') AS siblings FROM {leaves}
+    SELECT f.family AS start, f.parent AS family, f.slot, unhex('') AS siblings,
+           transform(g.leaves, leaf -> {REFOLDED.format(slot="leaf.slot", hash="leaf.present")}) AS folded
+    FROM {{groups}} g JOIN {{families}} f ON g.family = f.family
     UNION ALL
-    SELECT c.doc_id, c.tree, c.leaf, f.parent, f.slot,
-           sha2(array_join(transform(f.children, (hash, k) -> if(k = c.slot, c.folded, hash)), ''), 256),
-           concat(c.siblings, unhex(array_join(filter(f.children, (hash, k) -> k != c.slot), '')))
-    FROM climb c JOIN {families} f ON c.family = f.family
+    SELECT c.start, f.parent, f.slot,
+           concat(c.siblings, unhex(array_join(filter(f.children, (child, k) -> k != c.slot), ''))),
+           transform(c.folded, hash -> {REFOLDED.format(slot="c.slot", hash="hash")})
+    FROM climb c JOIN {{families}} f ON c.family = f.family
 )
-SELECT doc_id, tree, leaf, folded, siblings FROM climb WHERE family IS NULL
+SELECT start, siblings, folded FROM climb WHERE family IS NULL
 """
 
 
@@ -100,10 +105,9 @@ def dataset_manifest(docs: DataFrame, present_text: Column | None = None) -> Dat
     rows have a place of their own. Rows without an id come first. Other columns are
     ignored, and an empty table has no rows and no root.
     """
-    spark = docs.sparkSession
     original = {name: F.col(name) for name in LEAF_COLUMNS}
     now = row_hash(original | {"text": F.col("text") if present_text is None else present_text})
-    hashed = docs.select("doc_id", "lang", row_hash(original).alias("leaf"), now.alias("present"))
+    hashed = stored(docs.select("doc_id", "lang", row_hash(original).alias("leaf"), now.alias("present")), "hashes")
     leaves = numbered(hashed, ["lang"], ["doc_id", "leaf"], "place")
     langs = numbered(leaves.groupBy("lang").agg(F.count("*").alias("width")), [], ["lang"], "tree")
     trees, widest = langs.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(0))).first()
@@ -117,34 +121,49 @@ def dataset_manifest(docs: DataFrame, present_text: Column | None = None) -> Dat
     root = roots.first()
     families = upper if families is None else families if upper is None else families.union(upper)
 
-    start = placed.select("doc_id", "tree", "leaf", "present", *_above(0, trees)).withColumnRenamed("parent", "family")
-    climbed = start.select("doc_id", "tree", "leaf", F.col("present").alias("folded"), F.unhex(F.lit("")).alias("siblings"))
-    if families is not None:
-        climbed = _climb(spark, start, stored(families, "families"))
+    leaves = placed.select("doc_id", "tree", "leaf", "present", *_above(0, trees)).withColumnRenamed("parent", "family")
+    if families is None:  # a single row is its own root
+        climbed = leaves.select("doc_id", "tree", "leaf", F.col("present").alias("folded"), F.lit("").alias("siblings"))
+    else:
+        climbed = _climb(leaves, stored(families, "families"))
     result = climbed.join(subroots.withColumnRenamed("hash", "subroot"), "tree")
+    top = F.lit(root["hash"] if root else None).cast("string")
     return result.select(
         "doc_id",
         "leaf",
         "subroot",
-        F.lit(root["hash"] if root else None).cast("string").alias("root"),
-        F.sha2(F.lower(F.hex("siblings")).cast("binary"), 256).alias("proof_sha256"),
+        top.alias("root"),
+        F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"),
-        (F.col("folded") == F.lit(root["hash"] if root else None)).alias("verified"),
+        (F.col("folded") == top).alias("verified"),
     )
 
 
-def _climb(spark, leaves: DataFrame, families: DataFrame) -> DataFrame:
-    """Runs the recursive query over stored tables; its row limit is lifted while it runs."""
-    run = uuid.uuid4().hex
-    names = {"leaves": f"leaves_{run}", "families": f"families_{run}"}
+def _climb(leaves: DataFrame, families: DataFrame) -> DataFrame:
+    """``doc_id``, ``tree``, ``leaf``, the ``folded`` root and all ``siblings`` of each leaf.
+
+    The recursive query runs over stored tables; its row limit is lifted while it runs.
+    """
+    spark = leaves.sparkSession
+    members = F.collect_list(F.struct("slot", "doc_id", "tree", "leaf", "present"))
+    groups = stored(leaves.groupBy("family").agg(members.alias("leaves")), "leaf-groups")
+    names = {name: f"{name}_{uuid.uuid4().hex}" for name in ("groups", "families")}
+    groups.createOrReplaceTempView(names["groups"])
+    families.createOrReplaceTempView(names["families"])
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
-    leaves.createOrReplaceTempView(names["leaves"])
-    families.createOrReplaceTempView(names["families"])
     spark.conf.set(limit, "-1")
     try:
-        return stored(spark.sql(CLIMB.format(**names)), "climbed")
+        climbed = stored(spark.sql(CLIMB.format(**names)), "climbed")
     finally:
         spark.conf.set(limit, before)
         for name in names.values():
             spark.catalog.dropTempView(name)
+
+    first = families.select("family", "children")
+    together = groups.join(first, "family").join(climbed, F.col("family") == F.col("start"))
+    each = together.select("children", "siblings", F.explode(F.arrays_zip("leaves", "folded")).alias("_"))
+    own = F.array_join(F.filter("children", lambda child, k: k != F.col("slot")), "")
+    return each.select("children", "siblings", "_.leaves.*", "_.folded").select(
+        "doc_id", "tree", "leaf", "folded", F.concat(own, F.lower(F.hex("siblings"))).alias("siblings")
+    )
