@@ -12,6 +12,7 @@ of 40 bands it shares fewer than two with a probability of one in seven million.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +30,8 @@ BAND_SIZE = 6
 COORDINATES = BANDS * BAND_SIZE
 #: Bands that a pair must share before its sets are compared.
 SHARED_BANDS = 2
+#: Sets that a task hands over together, so that its memory stays bounded.
+SETS_AT_ONCE = 200
 
 ROUND_BITS = np.uint64(54)  # a coordinate holds its round above, the hash below these bits
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -94,6 +97,11 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def set_name(hashes: np.ndarray) -> bytes:
+    """128 bits that name a set."""
+    return blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
 def sketched(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """Size of each text's shingle set, a 128-bit ``node`` that names the set, and its band keys."""
 
@@ -103,34 +111,37 @@ def sketched(text: Column, words: int = SHINGLE_WORDS) -> Column:
         for text in texts:
             hashes = shingle_set(text, words)
             bands = band_keys(similarity_sketch(hashes)) if len(hashes) else None
-            rows.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), bands))
+            rows.append((len(hashes), set_name(hashes), bands))
         return pd.DataFrame(rows, columns=["n_shingles", "node", "bands"])
 
-    return sketch(text)
-
-
-def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """The set of each text with its ``node``."""
-
-    @F.pandas_udf("node binary, shingles array<long>")
-    def listed(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, words) for text in texts]
-        names = [blake2b(hashes.tobytes(), digest_size=16).digest() for hashes in sets]
-        return pd.DataFrame({"node": names, "shingles": [hashes.view(np.int64) for hashes in sets]})
-
-    return listed(text)
+    return sketch.asNondeterministic()(text)  # else conditions on its result take every sketch again
 
 
 def full_sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """``node`` and ``shingles`` of the sets in ``members``, each taken from one document that has it.
 
-    ``members`` names that document in ``first_id``. Only texts in question are moved.
+    ``members`` names that document in ``first_id``, and ``copies`` tells how many rows have this id.
     """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.iloc[at : at + SETS_AT_ONCE]
+                sets = [shingle_set(text, words) for text in part["text"]]
+                names = [set_name(hashes) for hashes in sets]
+                frame = pd.DataFrame({"node": names, "shingles": [hashes.view(np.int64) for hashes in sets]})
+                yield frame[[wanted is None or wanted == name for wanted, name in zip(part["node"], names)]]
+
     texts = docs.select("doc_id", "text")
-    named = texts.join(members.where("first_id is not null").select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
-    unnamed = texts.where("doc_id is null")  # found by their sets alone
-    taken = named.union(unnamed).select(shingles(F.col("text"), words).alias("_set")).select("_set.*")
-    return taken.join(members.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    wanted = members.select(F.col("first_id").alias("doc_id"), "node", "copies")
+    alone = texts.join(wanted.where("copies = 1"), "doc_id").select("text", "node")
+    found = alone.mapInPandas(listed, "node binary, shingles array<long>")
+    # Rows with a repeated id, or with none, are told apart by their sets.
+    repeated = texts.join(wanted.where("copies > 1 and doc_id is not null").select("doc_id").distinct(), "doc_id")
+    unclear = repeated.union(texts.where("doc_id is null")).select("text", F.lit(None).cast("binary").alias("node"))
+    sets = unclear.mapInPandas(listed, "node binary, shingles array<long>")
+    unclear_nodes = members.where("copies > 1 or first_id is null").select("node")
+    return found.union(sets.join(unclear_nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,7 +173,7 @@ def partner_limits(sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets at least ``percent`` per cent alike, directly or in chains.
 
-    ``nodes`` holds the distinct sets with ``first_id`` and ``bands``. In every
+    ``nodes`` holds the distinct sets with ``first_id``, its ``copies`` and ``bands``. In every
     bucket of a band, members are first compared with its most typical set. Most
     copies are linked by then. Members that are not in the bucket's main group are
     compared with all members outside their own group, as far as sizes allow a link.
@@ -170,7 +181,7 @@ def similar_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("_members")).where("_members > 1").select("key")
     buckets = stored(keyed.join(shared, "key"), "buckets")
-    members = nodes.join(buckets.select("node").distinct(), "node").select("node", "first_id")
+    members = nodes.join(buckets.select("node").distinct(), "node").select("node", "first_id", "copies")
     sets = stored(full_sets(docs, members, words), "sets")
     limits = stored(partner_limits(sets, percent).where(100 * F.col("reach") >= percent * F.col("size")), "limits")
     buckets = stored(buckets.join(limits, "node"), "limited")
@@ -208,7 +219,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     prints = stored(docs.select("doc_id", sketched(F.col("text"), words).alias("_s")).select("doc_id", "_s.*"), "sketches")
     filled = prints.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets-by-name")
+    copies = prints.groupBy(F.col("doc_id").alias("first_id")).agg(F.count("*").alias("copies"))
+    named = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    nodes = stored(named.join(copies, "first_id", "left"), "sets-by-name")
     groups = connected_components(similar_sets(docs, nodes, words, percent))
     joined = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
