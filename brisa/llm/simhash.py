@@ -50,7 +50,7 @@ def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
             out[at] = np.packbits(2 * set_bits > len(hashes), bitorder="little").view(np.uint64)[0]
         return pd.Series(out.view(np.int64))
 
-    return fingerprint(text)
+    return fingerprint.asNondeterministic()(text)  # else conditions on it take every fingerprint again
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -135,8 +135,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     packed = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
     alone = packed.join(kept.where("_copies = 1").select("_id"), "_id")
     # Only where the id does not settle it are fingerprints taken again.
-    repeated = packed.join(kept.where("_copies > 1").select("_id").distinct(), "_id")
-    unclear = repeated.union(packed.where("_id is null")).withColumn("_fp", simhash(F.col("_row.text"), words))
+    unclear = packed.where("_id is null")
+    repeated = kept.where("_copies > 1").select("_id").distinct()
+    if not repeated.isEmpty():  # else the texts would be moved a second time for nothing
+        unclear = unclear.union(packed.join(repeated, "_id"))
+    unclear = unclear.withColumn("_fp", simhash(F.col("_row.text"), words))
     leading = kept.where("_copies is null or _copies > 1").select("_fp", F.col("_id").alias("_first"))
     settled = unclear.dropDuplicates(["_id", "_fp"]).join(leading, "_fp").where("_id <=> _first")
     return alone.select("_row").union(settled.select("_row")).select("_row.*")
