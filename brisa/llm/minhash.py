@@ -7,7 +7,7 @@ Jaccard similarity closely. Bands of coordinates bring similar sets together, an
 every link is confirmed on the full sets.
 
 At the threshold of 0.85 a pair agrees in a band of six with probability 0.377, so
-of 40 bands it shares fewer than two with a probability of one in seven million.
+it shares none of 40 bands with a probability of one in 160 million.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ SIMILARITY_PERCENT = 85
 BANDS = 40
 BAND_SIZE = 6
 COORDINATES = BANDS * BAND_SIZE
-#: Bands that a pair must share before its sets are compared.
-SHARED_BANDS = 2
 #: Sets that a task hands over together, so that its memory stays bounded.
 SETS_AT_ONCE = 200
 
@@ -175,8 +173,8 @@ def similar_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
     ``nodes`` holds the distinct sets with ``first_id``, its ``copies`` and ``bands``. In every
     bucket of a band, members are first compared with its most typical set. Most
-    copies are linked by then. Members that are not in the bucket's main group are
-    compared with all members outside their own group, as far as sizes allow a link.
+    copies are linked by then. Where a bucket still holds several groups, its members
+    are compared by their differences from the typical set.
     """
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("_members")).where("_members > 1").select("key")
@@ -188,23 +186,54 @@ def similar_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
     typical = F.min(F.struct((F.col("size") - F.col("reach")).alias("edits"), "node", "size", "reach"))
     leaders = buckets.groupBy("key").agg(typical.alias("leader"))
-    around = buckets.join(leaders, "key").where("node != leader.node and size <= leader.reach and leader.size <= reach")
+    led = buckets.join(leaders, "key")
+    around = led.where("node != leader.node and size <= leader.reach and leader.size <= reach")
     counted = around.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count("*").alias("n"))
     nearest = counted.groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("b"))
     links = stored(confirmed(nearest, sets, percent), "first-links")
 
     groups = connected_components(links).withColumnRenamed("component", "group")
-    grouped = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    grouped = stored(grouped, "grouped")
-    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-    open_buckets = grouped.join(main.where("groups > 1").select("key", "main"), "key")
-    a, b = open_buckets.where("group != main").alias("a"), open_buckets.alias("b")
-    possible = F.expr("a.group != b.group and a.size <= b.reach and b.size <= a.reach and (b.group = b.main or a.node < b.node)")
-    met = a.join(b, F.col("a.key") == F.col("b.key")).where(possible)
-    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    pairs = met.select(*ends).groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_BANDS)
-    return links.union(stored(confirmed(pairs, sets, percent), "other-links"))
+    grouped = led.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    grouped = stored(grouped.select("key", "node", "group", F.col("leader.node").alias("pivot")), "grouped")
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+    compared = grouped.join(mixed, "key").select("node", "group", "pivot").distinct()
+    return links.union(stored(links_by_differences(compared, sets, percent), "other-links"))
+
+
+def links_by_differences(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the sets (``node``, ``group``) around each ``pivot``, as far as groups don't already.
+
+    Two sets differ in the elements in which just one of them differs from the pivot.
+    If both are so near to it that they must be linked, both are linked with the best
+    placed set as well. Any other link needs differences that the two share, and so
+    many of them that copies edited in different places are never paired.
+    """
+    mine = sets.select("node", "shingles")
+    others = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("_pivot"))
+    changes = F.concat(F.array_except("shingles", "_pivot"), F.array_except("_pivot", "shingles"))
+    # A pair is linked if its differences, times this, are within the slack of both sizes.
+    slack = (100 - percent) * F.size("shingles").cast("long") - (100 + percent) * F.size("changes")
+    placed = compared.join(mine, "node").join(others, "pivot").withColumn("changes", changes)
+    placed = stored(placed.select("pivot", "node", "group", "changes", slack.alias("slack")), "differences")
+
+    best = placed.groupBy("pivot").agg(F.max(F.struct("slack", "node")).alias("best"))
+    near = placed.join(best, "pivot").where("node != best.node and slack + best.slack >= 0")
+    near = near.select(F.col("node").alias("a"), F.col("best.node").alias("b"))
+
+    each = placed.select("pivot", "node", "group", "slack", F.explode("changes").alias("change"))
+    common = each.groupBy("pivot", "change").agg(F.count("*").alias("n")).where("n > 1").select("pivot", "change")
+    each = stored(each.join(common, ["pivot", "change"]), "shared-differences")
+    sharing = each.groupBy("pivot", "node").agg((2 * (100 + percent) * F.count("*")).alias("gain"))
+    each = each.join(sharing, ["pivot", "node"])
+    sizes = placed.groupBy("pivot", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("pivot").agg(F.max(F.struct("n", "group"))["group"].alias("main"))
+    each = stored(each.join(main, "pivot"), "candidates")
+    a, b = each.where("group != main").alias("a"), each.alias("b")
+    same = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.change") == F.col("b.change"))
+    able = F.expr("a.group != b.group and (b.group = b.main or a.node < b.node) and least(a.gain, b.gain) + a.slack + b.slack >= 0")
+    pairs = a.join(b, same & able).groupBy("a.pivot", F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    met = pairs.agg((2 * (100 + percent) * F.count("*") + F.max(F.col("a.slack") + F.col("b.slack"))).alias("left"))
+    return near.union(met.where("left >= 0").select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
