@@ -10,6 +10,7 @@ number among the pieces of its length.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brisa.llm.common import running_total, stored
-from brisa.llm.tokens import PIECE, piece_table, read_definition
+from brisa.llm.tokens import PIECE, PieceTable, piece_table, read_definition
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+TEXTS_AT_ONCE = 500
 PATTERNS_PER_LENGTH = 4
 FIT_SWEEPS = 60
 
@@ -31,7 +33,17 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def id_bytes(encoding) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding.ids, "<u4").tobytes()
+    ids = encoding.ids
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def token_bytes(texts: pd.Series, table: PieceTable) -> Iterator[bytes]:
+    """The ids of each text and an end id; the new pieces of many texts are tokenized together."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        split = [PIECE.findall(text or "") for text in texts.iloc[at : at + TEXTS_AT_ONCE]]
+        known = table.look_up(set().union(*split))
+        for pieces in split:
+            yield b"".join(map(known.__getitem__, pieces)) + END_ID.to_bytes(4, "little")
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -47,10 +59,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOK
         table = piece_table(definition, id_bytes)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = PIECE.findall(text or "")
-                known = table.look_up(words)
-                ids = b"".join([known[word] for word in words]) + END_ID.to_bytes(4, "little")
+            for doc_id, ids in zip(batch["doc_id"], token_bytes(batch["text"], table)):
                 for number, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     row = (doc_id, number, at // 4, len(part) // 4, zlib.crc32(part))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 #: Unicode's White_Space characters, as a regular expression's character class.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+\Z")
-#: Pieces that a worker remembers between batches, so that its memory stays bounded.
-KNOWN_PIECES = 1_000_000
+#: Characters of the pieces that a worker remembers between texts, so that its memory stays bounded
+#: where pieces are long as well, as in text without spaces.
+KNOWN_CHARACTERS = 8_000_000
 TOKEN_LIMIT = 1024
 
 
@@ -50,16 +51,19 @@ class PieceTable:
         self.tokenizer.no_padding()
         self.result = result
         self.known: dict[str, Any] = {}
+        self.characters = 0
 
     def look_up(self, pieces: Iterable[str]) -> dict[str, Any]:
         """The table, holding at least ``pieces``."""
-        if len(self.known) > KNOWN_PIECES:
+        if self.characters > KNOWN_CHARACTERS:
             self.known.clear()
+            self.characters = 0
         fresh = list({piece for piece in pieces if piece not in self.known})
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
-            coded = self.tokenizer.encode_batch(part, add_special_tokens=False)
+            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)  # without places in the text
             self.known.update(zip(part, map(self.result, coded)))
+        self.characters += sum(map(len, fresh))
         return self.known
 
 
