@@ -1,14 +1,19 @@
 """Command line: run the scheduled jobs against a folder of tables.
 
     python -m brisa run --root /data/airq --warehouse /data/wh [--report-date 2024-03-20] [--restart]
+    python -m brisa catch-up --root /data/airq --warehouse /data/wh
+    python -m brisa fetch --root /data/airq --warehouse /data/wh --landing /data/airq/responses.parquet --api https://api.example.org/v2
     python -m brisa report --root /data/airq --warehouse /data/wh [--report-date 2024-03-05] [--html out.html]
     python -m brisa load --root /data/airq --table aq_measurements --mode upsert --warehouse /data/wh
     python -m brisa stream --landing /data/landing --warehouse /data/wh --checkpoint /data/ck
 
 ``run`` and ``report`` print the report rows, for today in Buenos Aires unless a
 date is given. ``run``, ``load`` and ``stream`` keep their tables in
-``--warehouse``, where the next run and ``report`` find them. Without it, ``run``
-works on a copy of the tables stored under ``--root`` and ``report`` reads those.
+``--warehouse``, where the next run and ``report`` find them. ``catch-up`` runs once
+for each date on which something landed since the last time. ``fetch`` is a live run:
+it asks the API about every station of the registry, lands and loads the answers.
+Without ``--warehouse``, ``run`` works on a copy of the tables stored under ``--root``
+and ``report`` reads those.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import argparse
 import sys
 
 from brisa.session import build_session
+from brisa.sources.fetch import Transport
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +36,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--report-date", default=None, help="today in Buenos Aires when omitted")
     run.add_argument("--restart", action="store_true", help="rebuild both tables empty and reload everything")
 
+    catch_up = sub.add_parser("catch-up", help="one run and report per landing date that has none yet")
+    catch_up.add_argument("--root", required=True, help="folder holding responses.parquet and countries.parquet")
+    catch_up.add_argument("--warehouse", required=True)
+
+    fetch = sub.add_parser("fetch", help="ask the API about every registered station, land, load and report")
+    fetch.add_argument("--root", required=True, help="folder holding stations.parquet and countries.parquet")
+    fetch.add_argument("--warehouse", required=True)
+    fetch.add_argument("--landing", required=True, help="folder to which all answers are appended")
+    fetch.add_argument("--api", required=True, help="base address of the API")
+    fetch.add_argument("--requests-at-once", type=int, default=8)
+    fetch.add_argument("--report-date", default=None, help="today in Buenos Aires when omitted")
+
     rep = sub.add_parser("report", help="the daily report from stored tables")
     rep.add_argument("--root", required=True)
     rep.add_argument("--warehouse", default=None, help="folder of the loaded tables")
@@ -53,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, transport: Transport | None = None) -> int:
+    """Run one command; ``transport`` answers the requests of ``fetch`` in place of HTTP."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master, "brisa")
     if args.command == "run":
@@ -70,17 +89,31 @@ def main(argv: list[str] | None = None) -> int:
             job = pipeline.run_etl_restart if args.restart else pipeline.run_etl
             rows = job(spark, args.root, day)
         rows.show(truncate=False)
+    elif args.command in ("catch-up", "fetch"):
+        from brisa.plans import pipeline
+        from brisa.plans.report import today
+        from brisa.sinks.warehouse import Warehouse
+        from brisa.sources.tables import read_table
+
+        wh, countries = Warehouse(spark, args.warehouse), read_table(spark, args.root, "countries")
+        if args.command == "catch-up":
+            rows = pipeline.catch_up(wh, read_table(spark, args.root, "responses"), countries)
+        else:
+            registry = read_table(spark, args.root, "stations")
+            rows = pipeline.fetch_and_load(wh, registry, countries, args.landing, args.api, args.report_date or today(),
+                                           transport, partitions=args.requests_at_once)
+        rows.show(truncate=False)
     elif args.command == "report":
         from brisa.operators.report import render_html
         from brisa.plans import report
-        from brisa.sinks.warehouse import LOCATIONS_TABLE, MEASUREMENTS_TABLE, Warehouse
+        from brisa.sinks.warehouse import Warehouse
         from brisa.sources.tables import read_table
 
         day = args.report_date or report.today()
         if args.warehouse:
             wh = Warehouse(spark, args.warehouse)
             countries = read_table(spark, args.root, "countries")
-            rows = report.build_daily_report(wh.read(LOCATIONS_TABLE), wh.read(MEASUREMENTS_TABLE), countries, day)
+            rows = report.warehouse_report(wh, countries, day)
         else:
             rows = report.daily_report(spark, args.root, day)
         rows.show(truncate=False)

@@ -17,6 +17,9 @@ from brisa.schemas import READING_ITEM
 # JSON reader options: strict JSON, no single-quoted strings.
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
+# Field that follows a body while it is read.
+END = "_end_of_body"
+
 # Element schemas of the first result, per endpoint. Fields are read as text.
 LATEST_ELEMENT = f"struct<measurements:array<{READING_ITEM}>>"
 LOCATIONS_ELEMENT = (
@@ -32,33 +35,25 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
     of ``results`` when it is a list, else 0; ``first`` is its first element
     typed by ``element_ddl`` (null when there is none).
     """
-    payload_ddl = f"struct<results:array<{element_ddl}>,_corrupt:string>"
+    # The reader stops after the first value and says nothing of what follows. So the body is read as one
+    # field of an object whose last field is only reached if the body is a single, complete value.
+    payload_ddl = f"struct<body:struct<results:array<{element_ddl}>>,{END}:boolean,_corrupt:string>"
     decoded = f"_{prefix}payload"
-    parsed = df.withColumn(decoded, F.from_json(F.col(body), payload_ddl, JSON_OPTIONS))
+    whole = F.concat(F.lit('{"body":'), F.col(body), F.lit(f',"{END}":true}}'))
+    parsed = df.withColumn(decoded, F.from_json(whole, payload_ddl, JSON_OPTIONS))
     corrupt = F.col(f"{decoded}._corrupt").isNotNull()
-    variant = F.try_parse_json(F.col(body))
-    results_variant = F.try_variant_get(variant, "$.results", "array<variant>")
-    # The reader stops after the first value, but a JSON text also ends there. Bodies in which something
-    # may follow it (uneven braces, or text right after an object) are parsed again as a list's only entry.
-    ends_as_object = F.expr(f"trim(TRAILING ' \\t\\n\\r' FROM `{body}`)").endswith(F.lit("}"))
-    braces = [F.length(F.replace(F.col(body), F.lit(brace), F.lit(""))) for brace in "{}"]
-    doubtful = (braces[0] != braces[1]) | F.col(body).rlike(r"\}\s*[^\s,\]}]")
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    json_ok = (
-        F.when(F.col(body).isNull() | F.col(decoded).isNull(), F.lit(False))
-        .when(corrupt, variant.isNotNull())
-        .when(ends_as_object & doubtful, alone)
-        .otherwise(ends_as_object)
-    )
-    results = F.col(f"{decoded}.results")
+    variant = F.try_parse_json(whole)
+    results_variant = F.try_variant_get(variant, "$.body.results", "array<variant>")
+    ended = F.when(corrupt, F.try_variant_get(variant, f"$.{END}", "boolean")).otherwise(F.col(f"{decoded}.{END}"))
+    json_ok = F.coalesce(ended, F.lit(False))
+    results = F.col(f"{decoded}.body.results")
 
     def length(arr: Column) -> Column:
         return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
     n_results = F.when(corrupt, length(results_variant)).otherwise(length(results))
-    first = F.when(corrupt, F.try_variant_get(variant, "$.results[0]", element_ddl)).otherwise(
-        F.get(F.col(f"{decoded}.results"), 0)
+    first = F.when(corrupt, F.try_variant_get(variant, "$.body.results[0]", element_ddl)).otherwise(
+        F.get(results, 0)
     )
     return (
         parsed.withColumn(prefix + "json_ok", json_ok)
@@ -68,11 +63,6 @@ def with_first_result(df: DataFrame, element_ddl: str, body: str = "body", prefi
     )
 
 
-def parse_payloads(df: DataFrame, element_ddl: str, body: str = "body") -> DataFrame:
-    """Decode landed bodies against a minimal schema of their first result (see ``with_first_result``)."""
-    return with_first_result(df, element_ddl, body)
-
-
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """``df.filter(condition)`` for conditions over decoded payload columns.
 

@@ -16,6 +16,15 @@ def cluster(df: DataFrame, by: str, sort_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", by).sortWithinPartitions(by, *sort_by)
 
 
+def cluster_ranges(df: DataFrame, by: str, sort_by: Sequence[str]) -> DataFrame:
+    """Like ``cluster``, but the files of a large ``by`` value hold separate ranges of ``sort_by``.
+
+    A search for one station then opens a single file of each day. Finding the
+    ranges reads ``df`` twice, so it suits rewrites of stored tables, not loads.
+    """
+    return df.repartitionByRange(by, *sort_by).sortWithinPartitions(by, *sort_by)
+
+
 def bucketed_write(df: DataFrame, table: str, buckets: int, key: str, sort_by: Sequence[str] = ()):
     """Save ``df`` as a catalog table bucketed on ``key``, so joins on ``key`` need no shuffle."""
     writer = df.write.mode("overwrite").bucketBy(buckets, key)

@@ -118,7 +118,9 @@ def ingest_measurements(wh: Warehouse, responses: DataFrame, mode: str = "upsert
     reduced = wh.scratch(reduced_readings(responses, wh.grain, mode), "aq_measurements_decoded")
     wh.quarantine(rejects_of(reduced), staged=True)
     batch = reduced.filter(F.col("_accepted")).select(F.col("requested_id").alias("location_id"), "date", *MEASURES)
-    return wh.load(batch, MEASUREMENTS_TABLE, mode)
+    loaded = wh.load(batch, MEASUREMENTS_TABLE, mode)
+    wh.tidy()
+    return loaded
 
 
 def reduced_stations(responses: DataFrame, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
@@ -140,7 +142,9 @@ def ingest_locations(wh: Warehouse, responses: DataFrame, mode: str = "upsert")
     reduced = wh.scratch(reduced_stations(responses, mode), "locations_decoded")
     wh.quarantine(rejects_of(reduced), staged=True)
     batch = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames())
-    return wh.load(batch, LOCATIONS_TABLE, mode)
+    loaded = wh.load(batch, LOCATIONS_TABLE, mode)
+    wh.tidy()
+    return loaded
 
 
 def reduced_landing(responses: DataFrame, grain: str, mode: str = "upsert", keep_poll: bool = False) -> DataFrame:
@@ -263,9 +267,9 @@ def reset_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the fact table partitioned by day, ordered by station; returns it read back."""
+    """Rewrite the fact table partitioned by day, with separate station ranges in a day's files; returns it read back."""
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
-    wh.write(read_table(spark, root, MEASUREMENTS_TABLE), MEASUREMENTS_TABLE, "overwrite")
+    wh.write(read_table(spark, root, MEASUREMENTS_TABLE), MEASUREMENTS_TABLE, "overwrite", ranges=True)
     return wh.read(MEASUREMENTS_TABLE)
 
 

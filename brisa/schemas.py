@@ -115,6 +115,14 @@ REPORT = T.StructType(
     ]
 )
 
+# One row per scheduled run: the landing date it loaded and how many responses that were.
+RUNS = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("responses", T.LongType()),
+    ]
+)
+
 # The minimal JSON schemas the payload parser asks for. Every leaf is read as
 # text so that a quoted number, a bare number and junk can be told apart later;
 # unused payload fields are skipped by the JSON reader.

@@ -1,18 +1,10 @@
 """Structured Streaming loads: landed responses folded into the warehouse as they arrive.
 
-Each micro-batch (``foreachBatch``) decodes its responses once and reduces
-them to the rejects plus, per key, the poll with the latest ``fetched_at``
-(ties to the greater body). That candidate is compared with the key's current
-winner in a side table (``<table>_polls``), and only a candidate at least as
-new is upserted. Picking the greatest (fetched_at, body) is commutative, so the
-final tables equal one batch load over everything landed, however the rows
-fall into micro-batches. A late landing never overwrites a newer poll,
-re-landed copies change nothing, and replaying a batch after a failure
-re-applies the same rows. Progress lives in the stream's checkpoint, so a
-stopped stream resumes where it left off.
-
-No Spark state store is needed: the side tables are the state, partitioned
-like the fact table so a batch only reads the days it touches.
+Each micro-batch (``foreachBatch``) is folded by ``plans.folds``, so the final
+tables equal one batch load over everything landed, however the rows fall into
+micro-batches. Progress lives in the stream's checkpoint, so a stopped stream
+resumes where it left off. The winning polls are kept in side tables of the
+warehouse instead of a state store, and scheduled runs can use them as well.
 """
 
 from __future__ import annotations
@@ -21,32 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brisa.operators.responses import reject_responses
-from brisa.plans.loads import (
-    readings_batch,
-    reduced_landing,
-    reduced_readings,
-    reduced_stations,
-    rejects_of,
-    seeded_warehouse,
-    stations_batch,
-)
-from brisa.schemas import LOCATIONS, MEASURES, RESPONSES
+from brisa.plans.folds import fold_all, fold_locations, fold_readings, fold_rejects
+from brisa.plans.loads import seeded_warehouse
+from brisa.schemas import RESPONSES
 from brisa.session import new_run_dir
-from brisa.sinks.warehouse import (
-    LOCATION_POLLS_TABLE,
-    LOCATIONS_REJECTS_TABLE,
-    LOCATIONS_TABLE,
-    MEASUREMENT_POLLS_TABLE,
-    MEASUREMENTS_TABLE,
-    READINGS_REJECTS_TABLE,
-    REJECTS_TABLE,
-    Warehouse,
-)
+from brisa.sinks.warehouse import LOCATIONS_TABLE, MEASUREMENTS_TABLE, REJECTS_TABLE, Warehouse
 from brisa.sources.tables import spread, table_path
 
-POLL = ("fetched_at", "body")
-
 
 def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed ``responses`` rows from a folder, or from one Parquet file."""
@@ -61,57 +34,6 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: list[str]) -> DataFrame:
-    """Candidates at least as new as the key's current winner (or for keys without one)."""
-    if not wh.exists(polls):
-        return candidates
-    days = wh.touched_days(candidates, polls) if wh.spec(polls).partition_by else None
-    cur = wh.read(polls, days=days).select(*key, F.struct(*POLL).alias("_current"))
-    joined = candidates.join(cur, key, "left")
-    keep = F.col("_current").isNull() | (F.struct(*POLL) >= F.col("_current"))
-    return joined.filter(keep).drop("_current")
-
-
-def _fold_winners(wh: Warehouse, candidates: DataFrame, polls: str, table: str, key: list[str]) -> None:
-    """Upsert the candidates at least as new as the current winners, then the table from them."""
-    winners = _newer_than_current(wh, candidates, polls, key)
-    wh.upsert(winners, polls)
-    staged = wh.read(polls + "_stg")
-    wh.upsert(staged.drop(*POLL), table, staged=True)
-
-
-def fold_readings(wh: Warehouse, batch: DataFrame) -> None:
-    """Fold one micro-batch of landed responses into the readings table at the warehouse's grain."""
-    reduced = wh.scratch(reduced_readings(batch, wh.grain, "upsert", keep_poll=True), "stream_readings")
-    wh.quarantine(rejects_of(reduced), staged=True, table=READINGS_REJECTS_TABLE)
-    candidates = reduced.filter(F.col("_accepted")).select(
-        F.col("requested_id").alias("location_id"), "date", *MEASURES, *POLL
-    )
-    _fold_winners(wh, candidates, MEASUREMENT_POLLS_TABLE, MEASUREMENTS_TABLE, ["location_id", "date"])
-
-
-def fold_locations(wh: Warehouse, batch: DataFrame) -> None:
-    """Fold one micro-batch of landed station details into the locations dimension."""
-    reduced = wh.scratch(reduced_stations(batch, "upsert", keep_poll=True), "stream_locations")
-    wh.quarantine(rejects_of(reduced), staged=True, table=LOCATIONS_REJECTS_TABLE)
-    candidates = reduced.filter(F.col("_accepted")).select(*LOCATIONS.fieldNames(), *POLL)
-    _fold_winners(wh, candidates, LOCATION_POLLS_TABLE, LOCATIONS_TABLE, ["location_id"])
-
-
-def fold_all(wh: Warehouse, batch: DataFrame) -> None:
-    """Fold one micro-batch into both tables, decoding each landed body once."""
-    reduced = wh.scratch(reduced_landing(batch, wh.grain, "upsert", keep_poll=True), "stream_landing")
-    wh.quarantine(rejects_of(reduced), staged=True)
-    _fold_winners(wh, stations_batch(reduced, POLL), LOCATION_POLLS_TABLE, LOCATIONS_TABLE, ["location_id"])
-    _fold_winners(wh, readings_batch(reduced, POLL), MEASUREMENT_POLLS_TABLE, MEASUREMENTS_TABLE,
-                  ["location_id", "date"])
-
-
-def fold_rejects(wh: Warehouse, batch: DataFrame) -> None:
-    """Append the batch's rejected requests that the rejects table does not hold yet."""
-    wh.quarantine(reject_responses(batch))
-
-
 FOLDS = {"readings": fold_readings, "locations": fold_locations, "rejects": fold_rejects, "all": fold_all}
 
 
