@@ -24,7 +24,7 @@ from brisa.llm.tokens import PIECE, PieceTable, piece_table, read_definition
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 100
 PATTERNS_PER_LENGTH = 4
 FIT_SWEEPS = 60
 

@@ -24,7 +24,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+\Z")
 #: Characters of the pieces that a worker remembers between texts, so that its memory stays bounded
 #: where pieces are long as well, as in text without spaces.
-KNOWN_CHARACTERS = 8_000_000
+KNOWN_CHARACTERS = 2_000_000
 TOKEN_LIMIT = 1024
 
 
