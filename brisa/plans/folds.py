@@ -28,7 +28,6 @@ from brisa.sinks.warehouse import (
     MEASUREMENT_POLLS_TABLE,
     MEASUREMENTS_TABLE,
     READINGS_REJECTS_TABLE,
-    STAGING_SUFFIX,
     Warehouse,
 )
 
@@ -48,11 +47,10 @@ def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: l
 def _fold_winners(wh: Warehouse, candidates: DataFrame, polls: str, table: str) -> None:
     """Upsert the candidates at least as new as the current winners, the table first.
 
-    If the job stops between the two, repeating the batch finds the same winners.
+    If the job stops between the two, repeating the batch finds the same winners. They
+    are compared with the snapshot of the polls from before, which publishing leaves alone.
     """
-    winners = wh.stage(_newer_than_current(wh, candidates, polls, list(wh.spec(polls).key)), polls)
-    if not wh.partition_values(polls + STAGING_SUFFIX):
-        return
+    winners = _newer_than_current(wh, candidates, polls, list(wh.spec(polls).key))
     wh.upsert(winners.drop(*POLL), table, staged=True)
     wh.upsert(winners, polls, staged=True)
 
