@@ -1,4 +1,4 @@
-"""Analysis jobs over station readings: drift, guideline limits, hourly series, neighbours.
+"""Analysis jobs over station readings: drift, guideline limits, hourly series, lasting shifts, neighbours.
 
 Each job first reduces the polls to one row per station and hour or day with
 map-side partial aggregation. The ordered windows then run over those rows, so
@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from itertools import product
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brisa.functions.timefmt import epoch_micros
 from brisa.operators import readings as rd
 from brisa.operators.dimension import current_locations
+from brisa.operators.segments import level_shifts
 from brisa.schemas import MEASURES
 from brisa.sources.tables import read_table
 
@@ -139,6 +141,29 @@ def fill_hours(hourly: DataFrame) -> DataFrame:
     return every.select("location_id", date, "polled", *map(filled, MEASURES))
 
 
+def lasting_shifts(hourly: DataFrame) -> DataFrame:
+    """Hours at which a measure of a station moves to a new level, with the means before and after.
+
+    ``hourly`` has at most one row per ``location_id`` and hour (``date``). Missing
+    values are left out, infinite ones too. A station's hours are split in one
+    task; the calendar bounds them.
+    """
+
+    def shifts(station: pd.DataFrame) -> pd.DataFrame:
+        station, found = station.sort_values("date"), []
+        for name in MEASURES:
+            known = station[station[name].abs().lt(float("inf")) & station[name].ne(NO_DATA)]
+            values = known[name].to_numpy(float)
+            starts = level_shifts(values)
+            means = [values[a:b].mean() for a, b in zip(starts, [*starts[1:], None])] if len(starts) > 1 else []
+            for k in range(1, len(means)):
+                found.append((station["location_id"].iat[0], name, known["date"].iat[starts[k]], means[k - 1], means[k]))
+        return pd.DataFrame(found, columns=["location_id", "parameter", "date", "mean_before", "mean_after"])
+
+    schema = "location_id long, parameter string, date timestamp_ntz, mean_before double, mean_after double"
+    return hourly.groupBy("location_id").applyInPandas(shifts, schema)
+
+
 def nearby_stations(stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Pairs ``location_id``, ``neighbour`` of different stations at most ``km`` apart, each in both orders.
 
@@ -164,15 +189,20 @@ def nearby_stations(stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     return pairs.select("location_id", "neighbour")
 
 
+def stored_daily_pm25(measurements: DataFrame) -> DataFrame:
+    """Mean pm25 per ``location_id`` and ``date``; exact copies of a measurement count once."""
+    rows = measurements.filter(F.col("location_id").isNotNull() & F.col("date").isNotNull()).distinct()
+    usable = rows.filter((F.col("pm25") >= 0) & ~F.isnan("pm25"))
+    return usable.groupBy("location_id", "date").agg(F.avg("pm25").alias("pm25"))
+
+
 def compare_neighbours(measurements: DataFrame, stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each station's daily pm25 beside the median of the stations around it.
 
     ``stations`` has one row per station. Exact copies of a measurement count
     once; days without a neighbour that measured pm25 give no row.
     """
-    rows = measurements.filter(F.col("location_id").isNotNull() & F.col("date").isNotNull()).distinct()
-    usable = rows.filter((F.col("pm25") >= 0) & ~F.isnan("pm25"))
-    daily = usable.groupBy("location_id", "date").agg(F.avg("pm25").alias("pm25"))
+    daily = stored_daily_pm25(measurements)
     theirs = daily.select(F.col("location_id").alias("neighbour"), "date", F.col("pm25").alias("_pm25"))
     around = nearby_stations(stations, km).join(theirs, "neighbour").groupBy("location_id", "date").agg(
         F.count(F.lit(1)).alias("neighbours"), F.median("_pm25").alias("neighbours_pm25")
@@ -196,6 +226,12 @@ def hourly_series(spark: SparkSession, root: str) -> DataFrame:
     return fill_hours(rd.latest_per_key(polls, "hour"))
 
 
+def change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting shifts in every station's hourly readings, as a repair, a move or a failing sensor leaves them."""
+    polls = rd.pivot_readings(read_table(spark, root, "responses"), keep=("body",))
+    return lasting_shifts(rd.latest_per_key(polls, "hour"))
+
+
 def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily pm25 of each station against its surroundings, to find sensors that disagree."""
     stations = current_locations(read_table(spark, root, "locations"))

@@ -179,16 +179,22 @@ def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stale_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted polls whose newest reading is more than a day older than the fetch."""
-    parsed = rs.parse_latest(read_table(spark, root, "responses").filter(F.col("status") == 200))
+def polls_with_age(responses: DataFrame, *keep: str) -> DataFrame:
+    """Accepted polls, copies included, with their newest reading's time and its ``age_hours`` when fetched.
+
+    Both are null for a poll that tells no time of its readings.
+    """
+    parsed = rs.parse_latest(responses.filter(F.col("status") == 200))
     accepted = keep_rows(parsed, F.col("reason").isNull())
     newest = F.array_max(F.transform(F.col("first.measurements"), lambda x: parse_utc(x["lastUpdated"])))
-    rows = accepted.select("request_id", "location_id", "fetched_at", newest.alias("newest_reading")).dropDuplicates(
-        ["request_id"]
-    )
-    age = (_micros_between("fetched_at", "newest_reading") / MICROS_PER_HOUR).cast("double")
-    return rows.withColumn("age_hours", age).filter(F.col("age_hours") > STALE_AFTER_HOURS)
+    rows = accepted.select("request_id", "location_id", "fetched_at", *keep, newest.alias("newest_reading"))
+    return rows.withColumn("age_hours", (_micros_between("fetched_at", "newest_reading") / MICROS_PER_HOUR).cast("double"))
+
+
+def stale_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted polls whose newest reading is more than a day older than the fetch."""
+    polls = polls_with_age(read_table(spark, root, "responses")).dropDuplicates(["request_id"])
+    return polls.filter(F.col("age_hours") > STALE_AFTER_HOURS)
 
 
 def latest_values(spark: SparkSession, root: str) -> DataFrame:

@@ -123,6 +123,32 @@ RUNS = T.StructType(
     ]
 )
 
+# Station details that held from ``valid_from`` until just before ``valid_to`` (null: they still hold).
+STATION_VERSIONS = T.StructType(
+    [f for f in LOCATIONS if f.name != "last_updated"]
+    + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())]
+)
+
+# One row per UTC day, country and measure: the number of its values and a sketch of their distribution.
+DAILY_SUMMARIES = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("parameter", T.StringType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("sketch", T.BinaryType()),
+    ]
+)
+
+# Times in which a station delivered nothing new; ``resumed_at`` is null while it is silent.
+SILENCES = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("last_heard", T.TimestampNTZType()),
+        T.StructField("resumed_at", T.TimestampNTZType()),
+    ]
+)
+
 # The minimal JSON schemas the payload parser asks for. Every leaf is read as
 # text so that a quoted number, a bare number and junk can be told apart later;
 # unused payload fields are skipped by the JSON reader.

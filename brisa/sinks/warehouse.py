@@ -35,7 +35,7 @@ from brisa.functions.timefmt import stamp
 from brisa.operators.conform import conform, station_text_limits
 from brisa.operators.layout import cluster, cluster_ranges
 from brisa.operators.upsert import merge_rows
-from brisa.schemas import LOCATIONS, REJECTS, REPORT, RUNS, measurements_schema
+from brisa.schemas import DAILY_SUMMARIES, LOCATIONS, REJECTS, REPORT, RUNS, SILENCES, STATION_VERSIONS, measurements_schema
 
 LOCATIONS_TABLE = "locations"
 MEASUREMENTS_TABLE = "aq_measurements"
@@ -51,6 +51,13 @@ LOCATION_POLLS_TABLE = "locations_polls"
 # What the scheduled runs did: one row per run, and the report of each.
 RUNS_TABLE = "runs"
 REPORTS_TABLE = "reports"
+# Every version of the stations' details with its period of validity.
+STATION_VERSIONS_TABLE = "station_versions"
+# Sketches of each day's readings per country and measure.
+SUMMARIES_TABLE = "daily_summaries"
+# Each station's last sign of life, and the times without any; an alarm is a silence without an end.
+HEARD_TABLE = "last_heard"
+SILENCES_TABLE = "silences"
 STAGING_SUFFIX = "_stg"
 BUCKET = "bucket"
 STATION_BUCKETS = 16
@@ -107,6 +114,10 @@ def table_specs(grain: str = "day") -> dict[str, TableSpec]:
         LOCATION_POLLS_TABLE: TableSpec(LOCATION_POLLS_TABLE, _with_poll(LOCATIONS), ("location_id",), BUCKET),
         RUNS_TABLE: TableSpec(RUNS_TABLE, RUNS, ("run_date",), "run_date"),
         REPORTS_TABLE: TableSpec(REPORTS_TABLE, reports, ("run_date",), "run_date"),
+        STATION_VERSIONS_TABLE: TableSpec(STATION_VERSIONS_TABLE, STATION_VERSIONS, ("location_id", "valid_from"), BUCKET),
+        HEARD_TABLE: TableSpec(HEARD_TABLE, T.StructType(SILENCES.fields[:2]), ("location_id",), BUCKET),
+        SILENCES_TABLE: TableSpec(SILENCES_TABLE, SILENCES, ("location_id", "last_heard"), BUCKET),
+        SUMMARIES_TABLE: TableSpec(SUMMARIES_TABLE, DAILY_SUMMARIES, ("date", "country", "parameter"), "date"),
     }
 
 
