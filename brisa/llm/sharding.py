@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from brisa.llm.common import running_total, stored
@@ -19,7 +19,6 @@ from brisa.llm.common import running_total, stored
 SHARDS = 16
 ROUNDS = 3
 LAW = "bytes"
-SMALL_GROUP = 1_000  # larger groups may be split to fill shards
 LARGE = 1 / 4  # part of a shard above which a document is placed first
 
 
@@ -56,14 +55,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     cells = stored(cells.join(linked, ["_group", "text_crc32"]).withColumn("shard", F.col("_start")), "cells")
     for _ in range(rounds):
         cells = stored(move_to_neighbours(cells, most, shards), "cells")
-    moved, cells = cells, groups_that_fit(cells, most)
+    cells = groups_that_fit(cells, most)
 
     key = ["_group", "text_crc32", "_start"]
     placed = rows.join(cells.select(*key, F.col("shard").alias("_linked")), key, "left")
-    # On the line that fills the shards up, equal texts stand together, but for groups too large for one task.
-    common = moved.groupBy("_group", "text_crc32").agg(F.sum("members").alias("_all")).where(F.col("_all") > SMALL_GROUP)
-    placed = placed.join(common, ["_group", "text_crc32"], "left")
-    placed = placed.withColumn("_line", F.when(F.col("_all").isNull(), F.col("_group")).otherwise(F.col("_order"))).drop("_all")
     placed = fill_shards(placed, quota, held, whole["n"]).select(*large.columns)
     placed = stored(placed.union(large) if homes else placed, "placed")
     numbered = running_total(placed.withColumn("_one", F.lit(1)), ["shard"], "_order", "_one", "slot", whole["n"])
@@ -119,11 +114,11 @@ def move_to_neighbours(cells: DataFrame, most: list[float], shards: int) -> Data
 def groups_that_fit(cells: DataFrame, most: list[float]) -> DataFrame:
     """The cells whose group fits into their shard, groups taken in hashed order.
 
-    A small group that is still spread over several shards is given up as a whole.
+    A group that is still spread over several shards, though one has room for it, is given up as a whole.
     """
     group = ["_group", "text_crc32"]
-    spread = cells.groupBy(*group).agg(F.min("shard").alias("low"), F.max("shard").alias("high"), F.sum("members").alias("all"))
-    united = spread.where((F.col("low") == F.col("high")) | (F.col("all") > SMALL_GROUP)).select(*group)
+    spread = cells.groupBy(*group).agg(F.min("shard").alias("low"), F.max("shard").alias("high"), F.sum("size").alias("all"))
+    united = spread.where((F.col("low") == F.col("high")) | (F.col("all") > max(most))).select(*group)
     cells = stored(cells.join(united, group), "united")
     parts = cells.groupBy(*group, "shard").agg(F.sum("size").alias("size")).withColumn("_order", F.xxhash64(*group))
     parts = stored(parts, "parts")
@@ -135,7 +130,7 @@ def fill_shards(placed: DataFrame, quota: float, held: list[int], rows: int) ->
     """Gives every row its final ``shard``, beside the bytes that shards ``held`` before.
 
     Linked documents that fit stay where they are. All others are laid end to end
-    in hashed order and cut where a shard is full: large ones first, each
+    in hashed order, equal texts together, and cut where a shard is full: large ones first, each
     kind filling its part of the room left, so the last cuts fall between small
     documents and the shards end almost even.
     """
@@ -144,7 +139,14 @@ def fill_shards(placed: DataFrame, quota: float, held: list[int], rows: int) ->
     shards = len(held)
     mean = quota * shards / max(1, rows)
     kind = F.when(F.col("size") > 4 * mean, 0).when(F.col("size") > mean / 4, 1).otherwise(2)
-    free = stored(running_total(free.withColumn("_kind", kind), ["_kind"], "_line", "size", "_before", rows), "free")
+    # A common text is cut into cells, so that no task places all its copies.
+    free = free.withColumn("_kind", kind).withColumn("_cell", F.pmod("_order", F.lit(max(1, round(rows**0.5)))))
+    cell = ["_kind", "_group", "text_crc32", "_cell"]
+    cells = free.groupBy(*cell).agg(F.sum("size").alias("_sum"))
+    cells = running_total(cells, ["_kind"], "_group", "_sum", "_first", rows).drop("_sum")
+    inside = Window.partitionBy(*cell).orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+    free = free.withColumn("_inside", F.sum("size").over(inside) - F.col("size")).join(cells, cell)
+    free = stored(free.withColumn("_before", F.col("_first") + F.col("_inside")).drop("_cell", "_first", "_inside"), "free")
 
     load = dict(enumerate(held))
     for r in done.groupBy("shard").agg(F.sum("size").alias("size")).collect():

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from brisa.llm import packing, sharding, tokens
@@ -47,6 +48,19 @@ def test_large_documents_do_not_part_copies(make_docs):
     assert len(sizes) == 15 and max(sizes.values()) - min(sizes.values()) < 0.1 * np.mean(list(sizes.values()))
 
 
+@pytest.mark.parametrize("copies", [950, 1050])
+def test_groups_of_any_size_stay_together(make_docs, copies):
+    """Forty common texts fill the shards, so some are cut where a shard is full, but none is scattered."""
+    rows = [(i, prose(i % 40, 30), "en", "a") for i in range(40 * copies)]
+    homes, sizes = defaultdict(set), defaultdict(int)
+    for r in sharding.shard_documents(make_docs(rows)).collect():
+        homes[r.text_crc32].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert len(homes) == 40 and max(map(len, homes.values())) <= 5
+    assert sum(len(h) == 1 for h in homes.values()) >= 24
+    assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) < 0.01 * sum(sizes.values()) / 16
+
+
 def test_packed_pieces_hold_the_documents_tokens(make_docs, odd_rows):
     path = tokens.default_tokenizer("word_bpe_49k.json")
     rows = [r for r in odd_rows if r[0] not in (None, 8)] + [(100 + i, prose(i, 30 + i), "en", "a") for i in range(300)]
