@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.payload import keep_rows
@@ -21,6 +21,8 @@ from brisa.operators import responses as rs
 from brisa.operators.scan import max_before, previous_row
 from brisa.operators.stations import flatten_locations as flatten_snapshots
 from brisa.schemas import MEASURES
+from brisa.session import new_run_dir
+from brisa.sinks.warehouse import Warehouse
 from brisa.sources.tables import read_table
 
 MICROS_PER_SECOND = 1_000_000
@@ -29,6 +31,8 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 LATE_AFTER_SECONDS = 3_600
 # Blocks of 1, 2, 4, ... seconds that divide an hour.
 HOUR_LEVELS = 12
+# Longer blocks, in hours: an hour, a day, 32 days, 1,024 days.
+BLOCK_HOURS = (1, 24, 24 * 32, 24 * 1024)
 # Fetches younger than their newest reading by more than this are stale.
 STALE_AFTER_HOURS = 24
 # Days the stored table and the landing both cover, compared by reconcile.
@@ -80,18 +84,52 @@ def landing_delays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _block(width: int, number: Column, level: int = HOUR_LEVELS, part: Column | None = None) -> Column:
+    """A span of ``width`` hours, or one of the parts of 2 ** ``level`` seconds within an hour."""
+    part = F.lit(0) if part is None else part
+    return F.struct(F.lit(width).alias("width"), number.alias("number"), F.lit(level).alias("level"), part.alias("part"))
+
+
+def _blocks_between(width: int, own: Column, end: Column) -> Column:
+    """All blocks of ``width`` hours behind number ``own`` up to ``end``; none if that is not later."""
+    numbers = F.filter(F.sequence(own, F.greatest(own, end)), lambda number: number > own)
+    return F.transform(numbers, lambda number: _block(width, number))
+
+
+def blocks_within(hour: Column, second: Column) -> tuple[Column, Column]:
+    """Blocks of an hour that hold a ``second`` of it, the whole hour included, and those that cover the seconds after it."""
+    parts = [F.shiftright(second, level) for level in range(HOUR_LEVELS)]
+    # Of two seconds, the later one has the first bit that differs set: it stands in an odd
+    # part, and the earlier one in the even part before it.
+    held = [F.when(part % 2 == 1, _block(1, hour, level, part)) for level, part in enumerate(parts)]
+    after = [F.when(part % 2 == 0, _block(1, hour, level, part + 1)) for level, part in enumerate(parts)]
+    return F.array_compact(F.array(_block(1, hour), *held)), F.array_compact(F.array(*after))
+
+
+def hours_after(hour: Column, last: Column) -> dict[int, Column]:
+    """Blocks by their width that hold every hour after ``hour`` up to ``last`` just once, and none before."""
+    blocks = {}
+    for width, wider in zip(BLOCK_HOURS, [*BLOCK_HOURS[1:], None]):
+        own, end = F.floor(hour / width), F.floor(last / width)
+        if wider:
+            end = F.least(end, (F.floor(hour / wider) + 1) * (wider // width) - 1)
+        blocks[width] = _blocks_between(width, own, end)
+    return blocks
+
+
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     """Responses that landed after a newer fetch of the same station and endpoint.
 
     ``overtaken`` counts the responses with a later fetch that landed earlier.
     A bucketed scan in landing order first finds each response's latest fetch
     time among earlier landings; only responses overtaken that way are late.
-    All seconds after a late fetch are then covered by blocks of time: the whole
-    hours that follow, and in its own hour at most one block of each power of two
-    seconds. Every poll stands in the blocks that hold it, and a running count in
-    landing order tells how many polls of a block landed before the late response.
-    A poll and a late response each take a bounded number of rows per hour, so the
-    work grows in line with the polls.
+    The time after a late fetch is then covered by blocks: in its own hour at most one
+    block of each power of two seconds, then the hours left of its day, the days left
+    of its 32 days, and so on. Every poll stands in the blocks that hold it, and running
+    counts tell how many polls of a block landed before the late response. A late
+    response takes a few dozen rows at most, however late it is, so the work grows in
+    line with the polls after an outage too. The counts run within an hour of
+    landings; only the hours' totals are summed along a block.
     """
     req = _requests(spark, root, "location_id", "endpoint", "fetched_at", "landed_at").dropna()
     group = ["location_id", "endpoint"]
@@ -105,28 +143,35 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
         unique_order=False,
     )
     late = keep_rows(scanned, F.col("_newest_before") > F.col("fetched_at")).drop("_landed_us")
+    late = Warehouse(spark, new_run_dir(spark, "late")).scratch(late, "late")  # few rows, read several times below
 
-    hour, newest_hour = stamp(F.col("fetched_at"), "hour"), stamp(F.col("_newest_before"), "hour")
+    hour, newest_hour = [F.floor(_epoch_micros(c) / MICROS_PER_HOUR) for c in ("fetched_at", "_newest_before")]
     second = F.minute("fetched_at") * 60 + F.second("fetched_at")
-    parts = [F.shiftright(second, level) for level in range(HOUR_LEVELS)]
-
-    def block(start, level: int, part):
-        return F.struct(start.alias("hour"), F.lit(level).alias("level"), part.alias("part"))
+    columns = ["request_id", *group, "fetched_at", "landed_at"]
+    req_hours = req.withColumn("_hour", hour).withColumn("_second", second)
+    late_hours = late.withColumn("_hour", hour).withColumn("_second", second).withColumn("_last", newest_hour)
+    held, after = blocks_within(F.col("_hour"), F.col("_second"))
+    first, *wider = hours_after(F.col("_hour"), F.col("_last")).values()
 
-    # Of two seconds, the later one has the first bit that differs set: it stands in an odd
-    # part, and the earlier one in the even part before it.
-    held = [F.when(part % 2 == 1, block(hour, level, part)) for level, part in enumerate(parts)]
-    after = [F.when(part % 2 == 0, block(hour, level, part + 1)) for level, part in enumerate(parts)]
-    hours = F.filter(F.sequence(hour, newest_hour, F.expr("INTERVAL 1 HOUR")), lambda h: h > hour)
-    whole_hours = F.transform(hours, lambda h: block(h, HOUR_LEVELS, F.lit(0)))
+    def line(asked: Column, blocks: Column) -> DataFrame:
+        late_rows = late_hours.select(*columns, F.explode(asked).alias("_block")).withColumn("_poll", F.lit(0))
+        return late_rows.unionByName(req_hours.select(*columns, F.explode(blocks).alias("_block")).withColumn("_poll", F.lit(1)))
 
-    columns = ["request_id", *group, "fetched_at", "landed_at"]
-    asked = late.select(*columns, F.explode(F.concat(F.array_compact(F.array(*after)), whole_hours)).alias("_block"))
-    polls = req.select(*columns, F.explode(F.array_compact(F.array(block(hour, HOUR_LEVELS, F.lit(0)), *held))).alias("_block"))
-    line = asked.withColumn("_poll", F.lit(0)).unionByName(polls.withColumn("_poll", F.lit(1)))
     # At one landing time the late responses come first, so only earlier landings count.
-    earlier = Window.partitionBy(*group, "_block").orderBy("landed_at", "_poll").rowsBetween(Window.unboundedPreceding, 0)
-    counted = line.withColumn("_count", F.sum("_poll").over(earlier)).filter(F.col("_poll") == 0)
+    def earlier(*by: str) -> Column:
+        return F.sum("_poll").over(Window.partitionBy(*group, "_block", *by).orderBy("landed_at", "_poll").rowsBetween(Window.unboundedPreceding, 0))
+
+    short = line(F.concat(after, first), held).withColumn("_count", earlier()).filter(F.col("_poll") == 0)
+
+    # Longer blocks can hold very many polls of a station, so these are counted by the hour they landed in.
+    long = line(F.concat(*wider), F.array(*[_block(width, F.floor(F.col("_hour") / width)) for width in BLOCK_HOURS[1:]]))
+    long = long.withColumn("_landed", stamp(F.col("landed_at"), "hour"))
+    along = Window.partitionBy(*group, "_block").orderBy("_landed").rowsBetween(Window.unboundedPreceding, -1)
+    totals = long.groupBy(*group, "_block", "_landed").agg(F.sum("_poll").alias("_n"))
+    totals = totals.select(*group, "_block", "_landed", F.coalesce(F.sum("_n").over(along), F.lit(0)).alias("_before"))
+    inside = long.withColumn("_inside", earlier("_landed")).filter(F.col("_poll") == 0)
+    long = inside.join(totals, [*group, "_block", "_landed"]).withColumn("_count", F.col("_inside") + F.col("_before"))
+    counted = short.select(*columns, "_count").unionByName(long.select(*columns, "_count"))
 
     same_second = req.select(
         *group, F.date_trunc("second", "fetched_at").alias("_second"), F.col("fetched_at").alias("_f"), F.col("landed_at").alias("_l")
