@@ -17,7 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brisa.llm.common import stored
@@ -193,8 +193,12 @@ def similar_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     links = stored(confirmed(nearest, sets, percent), "first-links")
 
     groups = connected_components(links).withColumnRenamed("component", "group")
-    grouped = led.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    grouped = stored(grouped.select("key", "node", "group", F.col("leader.node").alias("pivot")), "grouped")
+    # Buckets whose typical sets are linked share the most typical of them, so a crowd is compared once.
+    homes = leaders.withColumn("node", F.col("leader.node")).join(groups, "node", "left").withColumn("home", F.coalesce("group", "node"))
+    pivots = homes.groupBy("home").agg(F.min("leader")["node"].alias("pivot"))
+    pivots = homes.join(pivots, "home").select("key", "pivot")
+    grouped = buckets.join(pivots, "key").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    grouped = stored(grouped.select("key", "node", "group", "pivot"), "grouped")
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     compared = grouped.join(mixed, "key").select("node", "group", "pivot").distinct()
     return links.union(stored(links_by_differences(compared, sets, percent), "other-links"))
@@ -204,9 +208,9 @@ def links_by_differences(compared: DataFrame, sets: DataFrame, percent: int) ->
     """Links that connect the sets (``node``, ``group``) around each ``pivot``, as far as groups don't already.
 
     Two sets differ in the elements in which just one of them differs from the pivot.
-    If both are so near to it that they must be linked, both are linked with the best
-    placed set as well. Any other link needs differences that the two share, and so
-    many of them that copies edited in different places are never paired.
+    If a set is so near to it that it must be linked with the best placed set, it is. Any
+    other link needs differences that the two share, and so many of them that at
+    least one is among the rarest of both. Only these are looked up.
     """
     mine = sets.select("node", "shingles")
     others = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("_pivot"))
@@ -217,23 +221,28 @@ def links_by_differences(compared: DataFrame, sets: DataFrame, percent: int) ->
     placed = stored(placed.select("pivot", "node", "group", "changes", slack.alias("slack")), "differences")
 
     best = placed.groupBy("pivot").agg(F.max(F.struct("slack", "node")).alias("best"))
-    near = placed.join(best, "pivot").where("node != best.node and slack + best.slack >= 0")
-    near = near.select(F.col("node").alias("a"), F.col("best.node").alias("b"))
-
-    each = placed.select("pivot", "node", "group", "slack", F.explode("changes").alias("change"))
-    common = each.groupBy("pivot", "change").agg(F.count("*").alias("n")).where("n > 1").select("pivot", "change")
-    each = stored(each.join(common, ["pivot", "change"]), "shared-differences")
-    sharing = each.groupBy("pivot", "node").agg((2 * (100 + percent) * F.count("*")).alias("gain"))
-    each = each.join(sharing, ["pivot", "node"])
-    sizes = placed.groupBy("pivot", "group").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("pivot").agg(F.max(F.struct("n", "group"))["group"].alias("main"))
-    each = stored(each.join(main, "pivot"), "candidates")
-    a, b = each.where("group != main").alias("a"), each.alias("b")
+    placed = placed.join(best, "pivot").withColumn("far", F.expr("slack + best.slack < 0"))
+    near = placed.where("not far and node != best.node").select(F.col("node").alias("a"), F.col("best.node").alias("b"))
+
+    # Near sets are linked through the best one, so every other pair has a far set. The most
+    # slack that a partner can have tells how many differences a set must share with it.
+    most = placed.where("far").groupBy("pivot").agg(F.max("slack").alias("far_slack"))
+    partner = F.when(F.col("far"), F.col("best.slack")).otherwise(F.col("far_slack"))
+    gain = 2 * (100 + percent)
+    needed = F.greatest(F.lit(1), F.ceil(-(F.col("slack") + partner) / gain)).alias("needed")
+    asked = placed.join(most, "pivot").select("pivot", "node", "group", "slack", "far", needed, "changes")
+    each = asked.select("*", F.explode("changes").alias("change")).drop("changes")
+    common = each.groupBy("pivot", "change").agg(F.count("*").alias("n"), F.max("far").alias("_far")).where("n > 1 and _far")
+    each = each.join(common.drop("_far"), ["pivot", "change"])
+    own = Window.partitionBy("pivot", "node")
+    ranked = each.withColumn("place", F.row_number().over(own.orderBy("n", "change"))).withColumn("shared", F.count("*").over(own))
+    rarest = stored(ranked.where("place <= shared - needed + 1"), "rarest-differences")
+
+    a, b = rarest.where("far").alias("a"), rarest.alias("b")
     same = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.change") == F.col("b.change"))
-    able = F.expr("a.group != b.group and (b.group = b.main or a.node < b.node) and least(a.gain, b.gain) + a.slack + b.slack >= 0")
-    pairs = a.join(b, same & able).groupBy("a.pivot", F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    met = pairs.agg((2 * (100 + percent) * F.count("*") + F.max(F.col("a.slack") + F.col("b.slack"))).alias("left"))
-    return near.union(met.where("left >= 0").select("a", "b"))
+    able = F.expr(f"a.group != b.group and (not b.far or a.node < b.node) and {gain} * least(a.shared, b.shared) + a.slack + b.slack >= 0")
+    met = a.join(b, same & able).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return near.union(confirmed(met.distinct(), sets, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
