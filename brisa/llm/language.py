@@ -8,7 +8,6 @@ prediction is the language with the largest share.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ BUCKETS = 1 << 15
 EM_STEPS = 12
 PENALTY = 5.0  # log-likelihood that a further language must add, times the log of the text's length
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def identify_language(text: Column, profiles: Profiles) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if not profiles.languages or not text or not LETTER.search(text):
+            if not profiles.languages or not text or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0))
                 continue
             mixture = infer_mixture(text, profiles)

@@ -39,6 +39,10 @@ class Page:
         # bytes.split() cuts at ASCII white space only, which is what a word boundary is here.
         self.words = self.text.encode("utf-8", "surrogatepass").split()
 
+    @cached_property
+    def word_chars(self) -> int:
+        return len(self.text) - sum(map(self.text.count, SPACE_CHARS))
+
     @cached_property
     def n_symbols(self) -> int:
         return sum(map(self.text.count, SYMBOLS))
@@ -90,8 +94,8 @@ def shouting(page: Page) -> bool:
 
 
 def long_words(page: Page) -> bool:
-    """Words of over 20 letters on average: encoded data rather than prose."""
-    return sum(map(len, page.words)) > 40 * len(page.words)
+    """Words of over 40 characters on average: encoded data rather than prose."""
+    return page.word_chars > 40 * len(page.words)
 
 
 def few_letters(page: Page) -> bool:
@@ -142,10 +146,9 @@ def quality_measures(text: Column, order: list[str]) -> Column:
         for text in texts:
             page = Page(text or "")
             n = len(page.words)
-            in_words = len(page.text) - sum(map(page.text.count, SPACE_CHARS))
             failed = n < MIN_WORDS or page.n_repeat_words > MAX_REPEATED * n
             kept = not failed and not any(rule(page) for rule in rules)
-            rows.append((n, in_words, page.n_symbols, page.n_dup_lines, page.n_repeat_words, failed, kept))
+            rows.append((n, page.word_chars, page.n_symbols, page.n_dup_lines, page.n_repeat_words, failed, kept))
         names = [part.split()[0] for part in MEASURES.split(", ")]
         return pd.DataFrame(rows, columns=names)
 

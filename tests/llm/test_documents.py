@@ -80,3 +80,8 @@ def test_pieces_tokenize_like_whole_texts(text):
 
 def token_ids(encoding):
     return encoding.ids
+
+
+def test_word_length_counts_characters():
+    assert not quality.long_words(quality.Page("天" * 30 + " " + "气" * 20))
+    assert quality.long_words(quality.Page("x" * 50 + " " + "y" * 40))
