@@ -10,9 +10,9 @@ number among the pieces of its length.
 
 from __future__ import annotations
 
-import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from brisa.llm.common import running_total, stored
 from brisa.llm.tokens import PIECE, PieceTable, piece_table, read_definition
+from brisa.llm.words import WordTable, packed, skips_space
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -33,17 +34,24 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def id_bytes(encoding) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    ids = encoding.ids
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return packed(encoding.ids)
 
 
-def token_bytes(texts: pd.Series, table: PieceTable) -> Iterator[bytes]:
-    """The ids of each text and an end id; the new pieces of many texts are tokenized together."""
+def piece_ids(texts: pd.Series, table: PieceTable) -> Iterator[bytes]:
+    """The ids of each text; the new pieces of many texts are tokenized together."""
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         split = [PIECE.findall(text or "") for text in texts.iloc[at : at + TEXTS_AT_ONCE]]
         known = table.look_up(set().union(*split))
         for pieces in split:
-            yield b"".join(map(known.__getitem__, pieces)) + END_ID.to_bytes(4, "little")
+            yield b"".join(map(known.__getitem__, pieces))
+
+
+@lru_cache(maxsize=2)
+def text_tokenizer(definition: str) -> Callable[[pd.Series], Iterator[bytes]]:
+    """What gives the ids of each text; a worker process keeps it from task to task."""
+    if skips_space(definition):
+        return WordTable(definition).text_ids
+    return partial(piece_ids, table=piece_table(definition, id_bytes))
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -56,10 +64,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOK
     names = [part.split()[0] for part in PIECES.split(", ")] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = piece_table(definition, id_bytes)
+        text_ids = text_tokenizer(definition)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], token_bytes(batch["text"], table)):
+            for doc_id, ids in zip(batch["doc_id"], text_ids(batch["text"])):
+                ids += END_ID.to_bytes(4, "little")
                 for number, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     row = (doc_id, number, at // 4, len(part) // 4, zlib.crc32(part))

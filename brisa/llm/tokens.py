@@ -39,16 +39,22 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def load_tokenizer(definition: str) -> Any:
+    """The tokenizer of a JSON definition, neither truncating nor padding."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PieceTable:
     """What a tokenizer makes of each piece: ``result`` of its encoding, computed once."""
 
     def __init__(self, definition: str, result: Callable[[Any], Any]) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(definition)
         self.result = result
         self.known: dict[str, Any] = {}
         self.characters = 0
