@@ -35,11 +35,14 @@ POLL = ("fetched_at", "body")
 
 
 def _newer_than_current(wh: Warehouse, candidates: DataFrame, polls: str, key: list[str]) -> DataFrame:
-    """Candidates at least as new as the key's current winner (or for keys without one)."""
+    """Candidates at least as new as the key's current winner (or for keys without one).
+
+    The winners carry their bodies, so they are joined by shuffle and never pass through the driver.
+    """
     if not wh.exists(polls):
         return candidates
     current = wh.read(polls, wh.touched(candidates, polls)).select(*key, F.struct(*POLL).alias("_current"))
-    joined = candidates.join(current, key, "left")
+    joined = candidates.join(current.hint("merge"), key, "left")
     keep = F.col("_current").isNull() | (F.struct(*POLL) >= F.col("_current"))
     return joined.filter(keep).drop("_current")
 
